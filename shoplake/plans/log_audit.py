@@ -84,9 +84,9 @@ def flagged_lines(
     return audit_lines(checked, per_file=per_file, bucket_lines=bucket_lines)
 
 
-def typed_events(flagged: DataFrame) -> DataFrame:
-    """Valid lines as typed event rows."""
-    return flagged.filter(~F.col("is_invalid")).select(
+def typed_rows(flagged: DataFrame) -> DataFrame:
+    """Flagged lines as typed event rows (no filter)."""
+    return flagged.select(
         *[
             F.to_date("event_time").alias("event_date") if c == "event_date" else F.col(c)
             for c in TYPED_EVENT_COLUMNS
@@ -94,6 +94,11 @@ def typed_events(flagged: DataFrame) -> DataFrame:
     )
 
 
+def typed_events(flagged: DataFrame) -> DataFrame:
+    """Valid lines as typed event rows."""
+    return typed_rows(flagged.filter(~F.col("is_invalid")))
+
+
 def quarantined(flagged: DataFrame) -> DataFrame:
     """Invalid lines, raw text untouched, with the rules they broke."""
     return flagged.filter(F.col("is_invalid")).select(
