@@ -17,4 +17,5 @@ def stage(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given, so an empty table (no data files) reads back too.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
