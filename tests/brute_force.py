@@ -66,7 +66,7 @@ def is_number(v) -> bool:
 def check_line(obj, catalog: dict) -> dict:
     """Row checks of one well-formed object."""
     missing = [k for k in REQUIRED if k not in obj]
-    non_string = [k for k in TEXT_FIELDS if not isinstance(obj.get(k), str) or k not in obj]
+    non_string = [k for k in TEXT_FIELDS if not isinstance(obj.get(k), str)]
     q = obj.get("quantity")
     quantity_ok = isinstance(q, int) and not isinstance(q, bool) and 0 < q < 2**63
     et = obj.get("event_type")
@@ -125,13 +125,6 @@ def validate(lines, catalog: dict) -> dict:
             seen.add(eid)
         if not v["bad_event_type"]:
             types[v["event_type"]] += 1
-        t = v["event_time"]
-        if t is not None:
-            before = previous.get(source_file)
-            if before is not None and t < before:
-                v["is_out_of_order"] = True
-                counters["out_of_order"] += 1
-            previous[source_file] = t
         field = (
             (1 if v["missing_fields"] else 0)
             + len(v["non_string_fields"])
@@ -144,6 +137,17 @@ def validate(lines, catalog: dict) -> dict:
         v["is_invalid"] = bool(field or catalog_score or v["bad_timestamp"] or v["is_duplicate"])
         counters["invalid_lines"] += v["is_invalid"]
         verdicts[(source_file, line_no)] = v
+    # Disorder is judged within each file in line_no order, apart from log
+    # order (a line's landing time does not move it inside its file).
+    for key in sorted(verdicts):
+        v = verdicts[key]
+        t = v.get("event_time")
+        if t is not None:
+            before = previous.get(key[0])
+            if before is not None and t < before:
+                v["is_out_of_order"] = True
+                counters["out_of_order"] += 1
+            previous[key[0]] = t
     return {"lines": verdicts, "counters": counters, "types": types}
 
 
