@@ -175,3 +175,110 @@ def approx_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same results stated in plain SQL over the tables registered as views
+# by name (``shop_events``, ``product_catalog``, ``event_types``), for
+# checking the jobs with an independent engine. Times are read as UTC.
+
+ENRICH_STORE_WITH_CATALOG_SQL = """
+SELECT e.event_id, e.user_id, e.product_id, c.product_name, e.event_type,
+       e.event_time, c.price, e.quantity, c.category, e.received_at
+FROM shop_events e JOIN product_catalog c ON e.product_id = c.product_id
+"""
+
+CHECK_STORE_ROWS_SQL = """
+SELECT e.event_id, e.received_at, f.missing_field, f.bad_quantity, f.bad_event_type,
+       f.unknown_product, f.name_mismatch, f.category_mismatch,
+       (f.missing_field OR f.bad_quantity OR f.bad_event_type OR f.unknown_product
+        OR f.name_mismatch OR f.category_mismatch) AS is_invalid
+FROM shop_events e
+LEFT JOIN event_types t ON e.event_type = t.event_type
+LEFT JOIN product_catalog c ON e.product_id = c.product_id,
+LATERAL (SELECT
+    (e.user_id IS NULL OR e.product_id IS NULL OR e.product_name IS NULL
+     OR e.event_type IS NULL OR e.event_time IS NULL OR e.price IS NULL
+     OR e.quantity IS NULL OR e.category IS NULL) AS missing_field,
+    COALESCE(e.quantity < 1, TRUE) AS bad_quantity,
+    t.event_type IS NULL AS bad_event_type,
+    c.product_id IS NULL AS unknown_product,
+    (c.product_id IS NOT NULL AND e.product_name IS DISTINCT FROM c.product_name) AS name_mismatch,
+    (c.product_id IS NOT NULL AND e.category IS DISTINCT FROM c.category) AS category_mismatch
+) f
+"""
+
+STORE_DISTINCT_RECORDS_SQL = """
+SELECT event_id, user_id, product_id, product_name, event_type, event_time, price,
+       quantity, category, received_at, COUNT(*) AS n_copies
+FROM shop_events
+GROUP BY event_id, user_id, product_id, product_name, event_type, event_time, price,
+         quantity, category, received_at
+"""
+
+STORE_CONFLICTING_IDS_SQL = """
+WITH versions AS (
+    SELECT event_id, received_at, COUNT(*) AS n
+    FROM shop_events
+    GROUP BY event_id, user_id, product_id, product_name, event_type, event_time, price,
+             quantity, category, received_at
+)
+SELECT event_id, CAST(SUM(n) AS BIGINT) AS n_rows, COUNT(*) AS n_versions,
+       MIN(received_at) AS first_received, MAX(received_at) AS last_received
+FROM versions GROUP BY event_id HAVING COUNT(*) > 1
+"""
+
+STORE_UPSERT_LATEST_SQL = """
+SELECT event_id, user_id, product_id, product_name, event_type, event_time, price,
+       quantity, category, received_at
+FROM shop_events
+QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY event_id
+    ORDER BY received_at DESC, user_id DESC NULLS LAST, product_id DESC NULLS LAST,
+             product_name DESC NULLS LAST, event_type DESC NULLS LAST,
+             event_time DESC NULLS LAST, price DESC NULLS LAST,
+             quantity DESC NULLS LAST, category DESC NULLS LAST) = 1
+"""
+
+LATENESS_BUCKETS_SQL = """
+WITH gaps AS (
+    SELECT epoch_us(received_at) - epoch_us(event_time) AS gap FROM shop_events
+), buckets AS (
+    SELECT CASE WHEN gap IS NULL THEN 'unknown'
+                WHEN gap < 0 THEN 'ahead'
+                WHEN gap < 5000000 THEN '0-5s'
+                WHEN gap <= 45000000 THEN '5-45s'
+                WHEN gap < 3600000000 THEN '45s-1h'
+                ELSE '1h+' END AS bucket
+    FROM gaps
+)
+SELECT bucket, COUNT(*) AS n_rows, COUNT(*) / SUM(COUNT(*)) OVER () AS share
+FROM buckets GROUP BY bucket
+"""
+
+HOURLY_TYPE_COUNTS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start, event_type,
+       COUNT(*) AS n, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units
+FROM shop_events
+WHERE event_time IS NOT NULL AND event_type IN (SELECT event_type FROM event_types)
+GROUP BY 1, 2
+"""
+
+DISTINCT_USERS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, COUNT(DISTINCT user_id) AS n_users
+FROM shop_events
+WHERE event_time IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_USERS_BY_EVENTS_SQL = """
+WITH per_user AS (
+    SELECT user_id, COUNT(*) AS n_rows FROM shop_events
+    WHERE user_id IS NOT NULL GROUP BY user_id
+), total AS (SELECT COUNT(*) AS total FROM shop_events)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_rows DESC, user_id) AS INTEGER) AS rank,
+       user_id, n_rows, n_rows / total AS share
+FROM per_user, total
+ORDER BY rank LIMIT 10
+"""
