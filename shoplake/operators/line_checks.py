@@ -99,11 +99,15 @@ def field_checks(parsed: DataFrame) -> DataFrame:
     ).withColumn("non_string", F.size("non_string_fields").cast("int"))
 
 
-def domain_checks(
-    checked: DataFrame, catalog: DataFrame, event_types: DataFrame
-) -> DataFrame:
-    """Add ``bad_event_type``, ``unknown_product``, ``name_mismatch`` and
-    ``category_mismatch`` by exact lookups in the domain and the catalog."""
+def domain_lookups(
+    catalog: DataFrame, event_types: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The event-type domain and the catalog as join-ready lookups.
+
+    Each table is size-checked (one small aggregate each) and marked for
+    broadcast when under the limit. A long-running job checks them once and
+    passes the result to every :func:`domain_checks` call.
+    """
     types = dimension(event_types, "event_type").select(
         F.col("event_type").alias("_allowed_type")
     )
@@ -112,6 +116,22 @@ def domain_checks(
         F.col("product_name").alias("_catalog_name"),
         F.col("category").alias("_catalog_category"),
     )
+    return types, products
+
+
+def domain_checks(
+    checked: DataFrame,
+    catalog: DataFrame,
+    event_types: DataFrame,
+    lookups: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Add ``bad_event_type``, ``unknown_product``, ``name_mismatch`` and
+    ``category_mismatch`` by exact lookups in the domain and the catalog.
+
+    ``lookups`` is the result of :func:`domain_lookups`, computed here when
+    not given.
+    """
+    types, products = lookups or domain_lookups(catalog, event_types)
     ok = ~F.col("malformed")
     joined = checked.join(
         types, F.col("event_type") == F.col("_allowed_type"), "left"
@@ -131,7 +151,12 @@ def domain_checks(
 
 
 def check_lines(
-    lines: DataFrame, catalog: DataFrame, event_types: DataFrame
+    lines: DataFrame,
+    catalog: DataFrame,
+    event_types: DataFrame,
+    lookups: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Every row-local check of landed lines (one row per line)."""
-    return domain_checks(field_checks(parse_lines(lines)), catalog, event_types)
+    return domain_checks(
+        field_checks(parse_lines(lines)), catalog, event_types, lookups
+    )
