@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions.lookup import dimension
 from shoplake.operators import store as S
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
@@ -177,6 +178,69 @@ def approx_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def current_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest received version of each stored event id.
+
+    Business reports count these, so a re-sent or corrected record is
+    counted once, in its newest form.
+    """
+    return S.latest_per_id(_store(spark, folder))
+
+
+def revenue_by_category_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases, units and revenue per UTC event day and catalog category.
+
+    Only the current version of each event counts, and only purchases of
+    known products with a time and a positive quantity. Prices and
+    categories are the catalog's; revenue is exact decimal money, and
+    purchases of products without a list price are counted in
+    ``n_unpriced`` and left out of ``revenue``.
+    """
+    purchases = current_events(spark, folder).filter(
+        (F.col("event_type") == "purchase")
+        & F.col("event_time").isNotNull()
+        & (F.col("quantity") >= 1)
+    )
+    priced = S.enrich_with_catalog(purchases, tables.product_catalog(spark, folder))
+    amount = F.col("price").cast("decimal(18,2)") * F.col("quantity")
+    return priced.groupBy(F.to_date("event_time").alias("day"), "category").agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(amount).cast("decimal(38,2)").alias("revenue"),
+        F.count_if(F.col("price").isNull()).alias("n_unpriced"),
+    )
+
+
+def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and events per UTC event day at each step of the shop funnel.
+
+    The steps are the allowed event types in their position order, from the
+    page view to the delivery. ``step_rate`` is the share of the day's
+    page-viewing users (position 0) that reached the step. Users are first
+    reduced to one row per day, step and user (combined map-side, so a hot
+    user costs one row per task), then counted per day and step.
+    """
+    steps = dimension(tables.event_types(spark, folder), "event_type").select(
+        "event_type", "position"
+    )
+    events = (
+        current_events(spark, folder)
+        .filter(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+        .join(steps, "event_type")
+    )
+    per_user = events.groupBy(
+        F.to_date("event_time").alias("day"), "position", "event_type", "user_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy("day", "position", "event_type").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_events")
+    )
+    # At most one row per allowed type reaches each day's window.
+    viewers = F.max(F.when(F.col("position") == 0, F.col("n_users"))).over(
+        Window.partitionBy("day")
+    )
+    return counts.withColumn("step_rate", F.col("n_users") / viewers)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The same results stated in plain SQL over the tables registered as views
@@ -282,3 +346,28 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY n_rows DESC, user_id) AS INTEGER) AS ran
 FROM per_user, total
 ORDER BY rank LIMIT 10
 """
+
+REVENUE_BY_CATEGORY_DAY_SQL = f"""
+WITH current AS ({STORE_UPSERT_LATEST_SQL})
+SELECT CAST(timezone('UTC', e.event_time) AS DATE) AS day, c.category,
+       COUNT(*) AS n_purchases, CAST(SUM(e.quantity) AS BIGINT) AS units,
+       CAST(SUM(CAST(c.price AS DECIMAL(18,2)) * e.quantity) AS DECIMAL(38,2)) AS revenue,
+       COUNT(*) FILTER (WHERE c.price IS NULL) AS n_unpriced
+FROM current e JOIN product_catalog c ON e.product_id = c.product_id
+WHERE e.event_type = 'purchase' AND e.event_time IS NOT NULL AND e.quantity >= 1
+GROUP BY 1, 2
+"""
+
+DAILY_FUNNEL_SQL = f"""
+WITH current AS ({STORE_UPSERT_LATEST_SQL}), steps AS (
+    SELECT CAST(timezone('UTC', e.event_time) AS DATE) AS day, t.position, e.event_type,
+           COUNT(DISTINCT e.user_id) AS n_users, COUNT(*) AS n_events
+    FROM current e JOIN event_types t ON e.event_type = t.event_type
+    WHERE e.event_time IS NOT NULL AND e.user_id IS NOT NULL
+    GROUP BY 1, 2, 3
+)
+SELECT day, position, event_type, n_users, n_events,
+       n_users / MAX(CASE WHEN position = 0 THEN n_users END) OVER (PARTITION BY day)
+           AS step_rate
+FROM steps
+"""

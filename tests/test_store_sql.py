@@ -20,6 +20,8 @@ CASES = [
     (R.hourly_type_counts, R.HOURLY_TYPE_COUNTS_SQL),
     (R.distinct_users_per_day, R.DISTINCT_USERS_PER_DAY_SQL),
     (R.top_users_by_events, R.TOP_USERS_BY_EVENTS_SQL),
+    (R.revenue_by_category_day, R.REVENUE_BY_CATEGORY_DAY_SQL),
+    (R.daily_funnel, R.DAILY_FUNNEL_SQL),
 ]
 
 
