@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.lookup import dimension
 from shoplake.operators import store as S
+from shoplake.operators.sessions import session_summary, sessionize
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
 
@@ -241,6 +242,32 @@ def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("step_rate", F.col("n_users") / viewers)
 
 
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of the current stored events: a user's events split at
+    pauses of more than 30 minutes, one row per session with its span,
+    events, cart adds and purchases."""
+    return session_summary(sessionize(current_events(spark, folder)))
+
+
+def cart_abandonment_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of session start: sessions, sessions with cart adds, and
+    abandoned ones (cart adds but no purchase), with the abandonment rate."""
+    has_cart = F.col("n_cart_adds") > 0
+    return (
+        user_sessions(spark, folder)
+        .groupBy(F.to_date("session_start").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_sessions"),
+            F.count_if(has_cart).alias("n_cart_sessions"),
+            F.count_if(has_cart & (F.col("n_purchases") == 0)).alias("n_abandoned"),
+        )
+        .withColumn(
+            "abandonment_rate",
+            F.col("n_abandoned") / F.nullif(F.col("n_cart_sessions"), F.lit(0)),
+        )
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The same results stated in plain SQL over the tables registered as views
@@ -371,3 +398,35 @@ SELECT day, position, event_type, n_users, n_events,
            AS step_rate
 FROM steps
 """
+
+USER_SESSIONS_SQL = f"""
+WITH current AS ({STORE_UPSERT_LATEST_SQL}), timed AS (
+    SELECT user_id, event_time, event_type, epoch_us(event_time) AS t
+    FROM current WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+), flagged AS (
+    SELECT *, CASE WHEN LAG(t) OVER (PARTITION BY user_id ORDER BY t) IS NULL
+                     OR t - LAG(t) OVER (PARTITION BY user_id ORDER BY t) > 1800000000
+                   THEN 1 ELSE 0 END AS start
+    FROM timed
+), numbered AS (
+    SELECT *, SUM(start) OVER (PARTITION BY user_id ORDER BY t
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+    FROM flagged
+)
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no,
+       MIN(event_time) AS session_start, MAX(event_time) AS session_end,
+       COUNT(*) AS n_events,
+       COUNT(*) FILTER (WHERE event_type = 'add_to_cart') AS n_cart_adds,
+       COUNT(*) FILTER (WHERE event_type = 'purchase') AS n_purchases
+FROM numbered GROUP BY user_id, session_no
+"""
+
+CART_ABANDONMENT_BY_DAY_SQL = f"""
+WITH sessions AS ({USER_SESSIONS_SQL})
+SELECT CAST(timezone('UTC', session_start) AS DATE) AS day, COUNT(*) AS n_sessions,
+       COUNT(*) FILTER (WHERE n_cart_adds > 0) AS n_cart_sessions,
+       COUNT(*) FILTER (WHERE n_cart_adds > 0 AND n_purchases = 0) AS n_abandoned,
+       COUNT(*) FILTER (WHERE n_cart_adds > 0 AND n_purchases = 0)
+           / NULLIF(COUNT(*) FILTER (WHERE n_cart_adds > 0), 0) AS abandonment_rate
+FROM sessions GROUP BY 1
+"""

@@ -22,6 +22,8 @@ CASES = [
     (R.top_users_by_events, R.TOP_USERS_BY_EVENTS_SQL),
     (R.revenue_by_category_day, R.REVENUE_BY_CATEGORY_DAY_SQL),
     (R.daily_funnel, R.DAILY_FUNNEL_SQL),
+    (R.user_sessions, R.USER_SESSIONS_SQL),
+    (R.cart_abandonment_by_day, R.CART_ABANDONMENT_BY_DAY_SQL),
 ]
 
 
