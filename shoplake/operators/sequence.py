@@ -88,3 +88,46 @@ def out_of_order(
     return compared.filter(F.col("event_time") < F.col("previous_time")).select(
         "source_file", "line_no", "event_time", "previous_time"
     )
+
+
+def previous_in_group(
+    df: DataFrame,
+    group: str,
+    time_col: str,
+    tie_col: str,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Add ``previous_time`` and ``previous_tie``: the row just before each
+    row of its ``group`` in (``time_col``, ``tie_col``) order.
+
+    Rows without a time are dropped. Like the disorder check, a group is cut
+    into event-time buckets so that a group holding a third of all rows is
+    still ordered by many tasks: a window orders each bucket, and the first
+    row of a bucket takes the last row of the nearest earlier bucket of its
+    group from a one-row-per-bucket summary.
+    """
+    pos = F.struct(
+        F.unix_micros(F.col(time_col)).alias("t"), F.col(tie_col).alias("tie")
+    )
+    keyed = (
+        df.filter(F.col(time_col).isNotNull())
+        .withColumn("_pos", pos)
+        .withColumn(
+            "_bucket", F.floor(F.col("_pos.t") / F.lit(int(bucket_seconds) * 1_000_000))
+        )
+    )
+    last = keyed.groupBy(group, "_bucket").agg(F.max("_pos").alias("_last"))
+    carry = last.select(
+        group,
+        "_bucket",
+        F.lag("_last").over(Window.partitionBy(group).orderBy("_bucket")).alias("_carried"),
+    )
+    in_bucket = Window.partitionBy(group, "_bucket").orderBy("_pos")
+    previous = F.coalesce(F.lag("_pos").over(in_bucket), F.col("_carried"))
+    return (
+        keyed.join(carry, [group, "_bucket"])
+        .withColumn("_previous", previous)
+        .withColumn("previous_time", F.timestamp_micros(F.col("_previous.t")))
+        .withColumn("previous_tie", F.col("_previous.tie"))
+        .drop("_pos", "_bucket", "_carried", "_previous")
+    )

@@ -27,7 +27,12 @@ from shoplake.operators.report import (
     quality_summary,
     type_counts,
 )
-from shoplake.operators.sequence import DEFAULT_BUCKET_LINES, out_of_order, repeated_ids
+from shoplake.operators.sequence import (
+    DEFAULT_BUCKET_LINES,
+    out_of_order,
+    previous_in_group,
+    repeated_ids,
+)
 from shoplake.plans.staging import stage
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
@@ -480,6 +485,41 @@ def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landing_gaps(
+    spark: SparkSession,
+    folder: str,
+    max_gap_seconds: float = 60.0,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Pauses of a producer: consecutive landed files of one raw-zone folder
+    more than ``max_gap_seconds`` apart.
+
+    A live agent closes a file every few seconds, so a long pause between two
+    files of its folder points at a producer or agent outage. Files are
+    ordered by landing time, ties by path; files still being written are
+    left out.
+    """
+    prepare_session(spark)
+    files = (
+        lines_of(spark, folder)
+        .groupBy("source_file")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1))
+    )
+    paired = previous_in_group(files, "folder", "landed_at", "source_file", bucket_seconds)
+    gap = (
+        F.unix_micros("landed_at") - F.unix_micros("previous_time")
+    ).cast("double") / F.lit(1e6)
+    return paired.filter(gap > F.lit(float(max_gap_seconds))).select(
+        "folder",
+        F.col("previous_tie").alias("previous_file"),
+        F.col("previous_time").alias("previous_landed_at"),
+        "source_file",
+        "landed_at",
+        gap.alias("gap_seconds"),
+    )
+
+
 def late_event_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, timed lines and how many of them are out of order."""
     work = run_folder(spark, "late-share")
@@ -526,3 +566,29 @@ def daily_product_type_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("units"),
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same result stated in plain SQL over the tables registered as views by
+# name, for checking the job with an independent engine.
+
+LANDING_GAPS_SQL = """
+WITH files AS (
+    SELECT source_file, MIN(landed_at) AS landed_at,
+           regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder
+    FROM event_log
+    WHERE NOT starts_with(regexp_extract(source_file, '([^/]*)$', 1), '_')
+    GROUP BY source_file
+), paired AS (
+    SELECT folder, source_file, landed_at,
+           LAG(source_file) OVER w AS previous_file,
+           LAG(landed_at) OVER w AS previous_landed_at
+    FROM files WHERE landed_at IS NOT NULL
+    WINDOW w AS (PARTITION BY folder ORDER BY landed_at, source_file)
+)
+SELECT folder, previous_file, previous_landed_at, source_file, landed_at,
+       (epoch_us(landed_at) - epoch_us(previous_landed_at)) / 1e6 AS gap_seconds
+FROM paired
+WHERE (epoch_us(landed_at) - epoch_us(previous_landed_at)) / 1e6 > 60
+"""
