@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.contract import TYPED_EVENT_COLUMNS
-from shoplake.operators.line_checks import check_lines, parse_lines
+from shoplake.operators.line_checks import check_lines, field_checks, parse_lines
 from shoplake.operators.report import (
     first_problems,
     flag_lines,
@@ -47,6 +47,15 @@ def lines_of(spark: SparkSession, folder: str) -> DataFrame:
     return landed_lines(tables.event_log(spark, folder))
 
 
+def field_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines with the per-field checks only, computed lazily.
+
+    Jobs that need no catalog or event-type verdict use this, so their
+    plans carry no lookup joins.
+    """
+    return field_checks(parse_lines(lines_of(spark, folder)))
+
+
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Row-checked landed lines, computed lazily."""
     return check_lines(
@@ -131,7 +140,7 @@ def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Required keys absent from each well-formed line."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(field_checked_lines(spark, folder)).select(
         "source_file",
         "line_no",
         "missing_fields",
@@ -141,21 +150,21 @@ def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_string_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Text fields whose value is not a JSON string, per well-formed line."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(field_checked_lines(spark, folder)).select(
         "source_file", "line_no", "non_string", "non_string_fields"
     )
 
 
 def check_price_type(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines whose price is not a JSON number (booleans pass)."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(field_checked_lines(spark, folder)).select(
         "source_file", "line_no", "bad_price"
     )
 
 
 def check_quantity(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines whose quantity is not a positive 64-bit integer token."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(field_checked_lines(spark, folder)).select(
         "source_file", "line_no", "bad_quantity"
     )
 
@@ -169,7 +178,7 @@ def check_event_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Timestamp validity and the UTC instant of each well-formed line."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(field_checked_lines(spark, folder)).select(
         "source_file", "line_no", "bad_timestamp", "event_time"
     )
 
@@ -199,7 +208,7 @@ def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Lines repeating an event id first seen earlier in log order."""
     work = run_folder(spark, "duplicates")
     checked = stage(
-        checked_lines(spark, folder).select(
+        field_checked_lines(spark, folder).select(
             "source_file", "line_no", "landed_at", "event_id"
         ),
         f"{work}/ids",
@@ -210,9 +219,19 @@ def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_order_lines(
     spark: SparkSession, folder: str, bucket_lines: int = DEFAULT_BUCKET_LINES
 ) -> DataFrame:
-    """Timed lines earlier than the previous timed line of their file."""
-    checked = checked_lines(spark, folder).select("source_file", "line_no", "event_time")
-    return out_of_order(checked, bucket_lines=bucket_lines)
+    """Timed lines earlier than the previous timed line of their file.
+
+    The line times are staged once, so both sides of the bucketed
+    comparison read them instead of parsing every line twice.
+    """
+    work = run_folder(spark, "disorder")
+    timed = stage(
+        field_checked_lines(spark, folder)
+        .filter(F.col("event_time").isNotNull())
+        .select("source_file", "line_no", "event_time"),
+        f"{work}/timed",
+    )
+    return out_of_order(timed, bucket_lines=bucket_lines)
 
 
 def invalid_line_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +479,7 @@ def event_type_variants(spark: SparkSession, folder: str) -> DataFrame:
 def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: event-time span and the delay from newest event to landing."""
     per_file = (
-        checked_lines(spark, folder)
+        field_checked_lines(spark, folder)
         .groupBy("source_file")
         .agg(
             F.first("landed_at").alias("landed_at"),
@@ -524,7 +543,7 @@ def late_event_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, timed lines and how many of them are out of order."""
     work = run_folder(spark, "late-share")
     timed = stage(
-        checked_lines(spark, folder)
+        field_checked_lines(spark, folder)
         .filter(F.col("event_time").isNotNull())
         .select("source_file", "line_no", "event_time"),
         f"{work}/timed",
