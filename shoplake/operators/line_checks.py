@@ -34,10 +34,8 @@ def _names_where(flags: dict[str, Column]) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``doc`` (the object as VARIANT), ``malformed`` and ``n_keys``."""
     doc, malformed = J.parse_object(F.col("raw"))
-    return (
-        lines.withColumn("doc", doc)
-        .withColumn("malformed", malformed)
-        .withColumn("n_keys", J.key_count(F.col("doc")).cast("int"))
+    return lines.withColumns({"doc": doc, "malformed": malformed}).withColumn(
+        "n_keys", J.key_count(F.col("doc")).cast("int")
     )
 
 
@@ -51,11 +49,11 @@ def field_checks(parsed: DataFrame) -> DataFrame:
     ``timestamp_text``.
     """
     values = {name: J.field(F.col("doc"), name) for name in REQUIRED_FIELDS}
-    df = parsed
-    for name in REQUIRED_FIELDS:
-        df = df.withColumn(f"_v_{name}", values[name])
-    for name in REQUIRED_FIELDS:
-        df = df.withColumn(f"_k_{name}", J.kind(F.col(f"_v_{name}")))
+    # Two projections, not one per column: every call re-analyses the plan.
+    df = parsed.withColumns({f"_v_{name}": values[name] for name in REQUIRED_FIELDS})
+    df = df.withColumns(
+        {f"_k_{name}": J.kind(F.col(f"_v_{name}")) for name in REQUIRED_FIELDS}
+    )
 
     def k(name: str) -> Column:
         return F.col(f"_k_{name}")
