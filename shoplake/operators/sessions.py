@@ -31,55 +31,87 @@ def _micros(seconds: int) -> Column:
     return F.lit(int(seconds) * 1_000_000)
 
 
-def sessionize(
+def mark_session_starts(
     events: DataFrame,
     gap_seconds: int = DEFAULT_GAP_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``session_no`` (1, 2, ... per user in time order) to events.
+    """Add ``time_bucket`` and ``starts_session`` (1 or 0) to timed events.
 
-    Rows without ``user_id`` or ``event_time`` are dropped.
+    Rows without ``user_id`` or ``event_time`` are dropped. The input is
+    read twice (the bucket summary and the rows), so a job should pass a
+    staged table.
     """
     timed = events.filter(
         F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     ).withColumn("_t", F.unix_micros("event_time"))
-    timed = timed.withColumn("_bucket", F.floor(F.col("_t") / _micros(bucket_seconds)))
+    timed = timed.withColumn(
+        "time_bucket", F.floor(F.col("_t") / _micros(bucket_seconds))
+    )
 
-    per_bucket = timed.groupBy("user_id", "_bucket").agg(F.max("_t").alias("_last"))
+    per_bucket = timed.groupBy("user_id", "time_bucket").agg(F.max("_t").alias("_last"))
     carry = per_bucket.select(
         "user_id",
-        "_bucket",
-        F.lag("_last").over(Window.partitionBy("user_id").orderBy("_bucket")).alias(
-            "_carried"
-        ),
+        "time_bucket",
+        F.lag("_last")
+        .over(Window.partitionBy("user_id").orderBy("time_bucket"))
+        .alias("_carried"),
     )
-    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("_t")
+    in_bucket = Window.partitionBy("user_id", "time_bucket").orderBy("_t")
     previous = F.coalesce(F.lag("_t").over(in_bucket), F.col("_carried"))
-    flagged = timed.join(carry, ["user_id", "_bucket"]).withColumn(
-        "_start",
-        F.when(
-            previous.isNull() | (F.col("_t") - previous > _micros(gap_seconds)), 1
-        ).otherwise(0),
+    return (
+        timed.join(carry, ["user_id", "time_bucket"])
+        .withColumn(
+            "starts_session",
+            F.when(
+                previous.isNull() | (F.col("_t") - previous > _micros(gap_seconds)), 1
+            ).otherwise(0),
+        )
+        .drop("_t", "_carried")
     )
 
-    starts = flagged.groupBy("user_id", "_bucket").agg(F.sum("_start").alias("_n"))
+
+def number_sessions(marked: DataFrame) -> DataFrame:
+    """Add ``session_no`` to the output of :func:`mark_session_starts`.
+
+    The input is read twice (the start counts and the rows), so a job should
+    pass a staged table.
+    """
+    starts = marked.groupBy("user_id", "time_bucket").agg(
+        F.sum("starts_session").alias("_n")
+    )
     earlier = (
         Window.partitionBy("user_id")
-        .orderBy("_bucket")
+        .orderBy("time_bucket")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = starts.select(
         "user_id",
-        "_bucket",
+        "time_bucket",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
     # The default frame of an ordered window is a range frame, so events at
     # the same instant get the same running count.
-    running = F.sum("_start").over(in_bucket)
-    numbered = flagged.join(offsets, ["user_id", "_bucket"]).withColumn(
+    in_bucket = Window.partitionBy("user_id", "time_bucket").orderBy("event_time")
+    running = F.sum("starts_session").over(in_bucket)
+    numbered = marked.join(offsets, ["user_id", "time_bucket"]).withColumn(
         "session_no", (F.col("_offset") + running).cast("bigint")
     )
-    return numbered.drop("_t", "_bucket", "_carried", "_start", "_offset")
+    return numbered.drop("time_bucket", "starts_session", "_offset")
+
+
+def sessionize(
+    events: DataFrame,
+    gap_seconds: int = DEFAULT_GAP_SECONDS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add ``session_no`` (1, 2, ... per user in time order) to events.
+
+    Rows without ``user_id`` or ``event_time`` are dropped. Without staging
+    in between, the input is computed several times; jobs over large tables
+    stage the input and the marked rows (see the store reports).
+    """
+    return number_sessions(mark_session_starts(events, gap_seconds, bucket_seconds))
 
 
 def session_summary(sessions: DataFrame) -> DataFrame:

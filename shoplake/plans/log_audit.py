@@ -519,11 +519,13 @@ def landing_gaps(
     left out.
     """
     prepare_session(spark)
-    files = (
+    # One row per file, staged: the pairing reads it twice.
+    files = stage(
         lines_of(spark, folder)
         .groupBy("source_file")
         .agg(F.min("landed_at").alias("landed_at"))
-        .withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1))
+        .withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)),
+        f"{run_folder(spark, 'landing-gaps')}/files",
     )
     paired = previous_in_group(files, "folder", "landed_at", "source_file", bucket_seconds)
     gap = (
