@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.contract import TYPED_EVENT_COLUMNS
+from shoplake.contract import REASON_CODES, TYPED_EVENT_COLUMNS
 from shoplake.operators.line_checks import check_lines, field_checks, parse_lines
 from shoplake.operators.report import (
     first_problems,
@@ -356,14 +356,17 @@ def first_ten_problems(spark: SparkSession, folder: str) -> DataFrame:
 
 def invalid_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined lines per broken rule, with their share of all lines."""
-    flagged = flagged_lines(spark, folder)
-    per_reason = (
-        flagged.select(F.explode("reasons").alias("reason"))
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
+    # One pass: a single global aggregate (partial per task) counts every
+    # reason and all lines together, then the one row is turned into rows.
+    counts = flagged_lines(spark, folder).agg(
+        F.count(F.lit(1)).alias("total"),
+        *[
+            F.count_if(F.array_contains("reasons", code)).alias(code)
+            for code in REASON_CODES
+        ],
     )
-    total = flagged.agg(F.count(F.lit(1)).alias("total"))
-    return per_reason.join(F.broadcast(total), how="inner").select(
+    per_reason = counts.unpivot("total", list(REASON_CODES), "reason", "n_lines")
+    return per_reason.filter(F.col("n_lines") > 0).select(
         "reason",
         "n_lines",
         (F.col("n_lines") / F.col("total")).alias("share"),

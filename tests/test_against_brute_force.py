@@ -96,3 +96,34 @@ def test_each_file_on_its_own(spark, case):
         assert got[name].invalid_lines == want["invalid_lines"]
         assert got[name].duplicate_ids == want["duplicate_ids"]
         assert got[name].out_of_order == want["out_of_order"]
+
+
+# Which line flag of the plain validator each quarantine reason stands for.
+REASON_FLAGS = {
+    "malformed_json": "malformed",
+    "missing_fields": "missing_fields",
+    "non_string_field": "non_string_fields",
+    "bad_price": "bad_price",
+    "bad_quantity": "bad_quantity",
+    "unknown_event_type": "bad_event_type",
+    "duplicate_id": "is_duplicate",
+    "invalid_timestamp": "bad_timestamp",
+    "name_mismatch": "name_mismatch",
+    "category_mismatch": "category_mismatch",
+    "unknown_product": "unknown_product",
+}
+
+
+def test_reason_counts(spark, case):
+    folder, expected = case
+    lines = list(expected["lines"].values())
+    want = {}
+    for reason, flag in REASON_FLAGS.items():
+        n = sum(1 for v in lines if v.get(flag))
+        if n:
+            want[reason] = (n, n / len(lines))
+    got = {
+        r.reason: (r.n_lines, r.share)
+        for r in log_audit.invalid_reason_counts(spark, folder).collect()
+    }
+    assert got == want
