@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.components import connected_components
+from shoplake.llm.components import connected_components, smallest_reachable
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
@@ -88,15 +88,10 @@ class _Links:
         if not self.pairs:
             return
         a, b = map(np.concatenate, zip(*self.pairs))
-        while True:
-            low = np.minimum(self.root[a], self.root[b])
-            before = self.root.copy()
-            for end in (a, b):
-                np.minimum.at(self.root, before[end], low)
-                np.minimum.at(self.root, end, low)
-            self.root = self.root[self.root]
-            if (self.root == before).all():
-                break
+        everyone = np.arange(len(self.root))
+        self.root = smallest_reachable(
+            len(self.root), np.concatenate([a, everyone]), np.concatenate([b, self.root])
+        )
         self.pairs, self.held = [], 0
 
 
@@ -198,7 +193,7 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = LEAST_COSINE) -> D
     drawn = F.xxhash64("node", F.lit("centre"))
     sizes = points.groupBy("label").agg(F.count("*").alias("n"), F.min(drawn).alias("first"))
     share = 1 / (CELL_FACTOR * F.sqrt("n"))
-    centres = scratch.keep(
+    centres = scratch.keep_small(
         points.join(sizes, "label")
         .where((drawn == F.col("first")) | (drawn < (2 * share - 1) * float(2**63)))
         .select("label", F.col("node").alias("cell"), F.col("vector").alias("centre")),
@@ -211,7 +206,7 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = LEAST_COSINE) -> D
         "distances",
     )
     homes = reached.groupBy("node").agg(F.min(F.struct("away", "cell")).alias("home"))
-    homes = scratch.keep(homes.select("node", "home.*").withColumnRenamed("cell", "own"), "homes")
+    homes = scratch.keep_small(homes.select("node", "home.*").withColumnRenamed("cell", "own"), "homes")
     covering = homes.groupBy(F.col("own").alias("cell")).agg(F.max("away").alias("radius"))
     limit = (2 - 2 * least_cosine) ** 0.5 + SLACK
     visits = (

@@ -72,14 +72,14 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, scratch: Scratch) -> D
     """``place, tilt, mean`` of every source whose target is above zero.
 
     Newton's step is taken where it stays between the bounds known so far, and
-    half the distance between them elsewhere.
+    the middle of them elsewhere.
     """
     means = histogram.groupBy("place").agg(
         (F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("mean"),
         F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest"),
     )
     # Beyond these bounds every document has its highest or nearly no rate.
-    state = scratch.keep(
+    state = scratch.keep_small(
         targets.where("target > 0")
         .join(means, "place")
         .select(
@@ -105,9 +105,12 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, scratch: Scratch) -> D
         gap = F.col("target") - F.col("words")
         low = F.when(gap > 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(gap > 0, F.col("high")).otherwise(F.col("tilt"))
-        newton = F.col("tilt") + gap / F.when(F.col("slope") > 0, F.col("slope"))
+        # Newton's step for equal logarithms, which are nearly linear in the tilt.
+        newton = F.col("tilt") + F.ln(F.col("target") / F.col("words")) * F.col(
+            "words"
+        ) / F.when(F.col("slope") > 0, F.col("slope"))
         close = F.abs(gap) <= TOLERANCE * F.col("target")
-        state = scratch.keep(
+        state = scratch.keep_small(
             state.join(sums, "place").select(
                 "place",
                 "target",
@@ -159,7 +162,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         ),
         "sizes",
     )
-    targets = scratch.keep(source_targets(counted), "targets")
+    targets = scratch.keep_small(source_targets(counted), "targets")
     salts = 1 + counted.count() // GROUP_ROWS
     placed = (
         counted.alias("d")
@@ -167,7 +170,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         .select("doc_id", "size", "place", "source_size", "target")
         .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
     )
-    histogram = scratch.keep(
+    histogram = scratch.keep_small(
         placed.groupBy("place", "size", "salt").agg(F.count("*").alias("n")), "histogram"
     )
     tilts = solve_tilts(histogram, targets, scratch)

@@ -158,15 +158,15 @@ def trusted_patterns(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     A pattern is trusted for a kind by the scores of the different values it
     surrounds; a value that is not known scores as its best pattern.
     """
-    edges = scratch.keep(
+    edges = scratch.keep_small(
         mentions.select(F.explode("patterns").alias("pattern"), "value").distinct(), "edges"
     )
     seeds = mentions.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
-    seeds = scratch.keep(seeds.withColumn("score", F.lit(1.0)), "seeds")
+    seeds = scratch.keep_small(seeds.withColumn("score", F.lit(1.0)), "seeds")
     values = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     known, trusted = seeds, None
     for turn in range(TURNS):
-        trusted = scratch.keep(
+        trusted = scratch.keep_small(
             edges.join(known, "value")
             .groupBy("pattern", "kind")
             .agg(F.sum("score").alias("score"), F.count("*").alias("n"))
