@@ -33,12 +33,12 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Strings that the models judge: long, and with a digit.
 JUDGED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
-IDENTIFIER = r"[A-Za-z_]{8,40}"
+IDENTIFIER = r"[A-Za-z_]{8,}"
 #: Documents, about, that ordinary identifiers are taken from.
 IDENTIFIER_DOCS = 20_000
 ALPHABET = string.ascii_letters + string.digits + "+/_=-."
-#: Pairs that each model has seen beforehand, spread evenly over the alphabet.
-PRIOR_PAIRS = 2000.0
+#: Weight of a letter's overall frequency against that after the letter before.
+BACKOFF_PAIRS = 20.0
 #: Mean log-likelihood ratio per letter pair from which a string is random.
 LEAST_RATIO = 0.7
 
@@ -90,13 +90,20 @@ def train_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     Both tables have strings in column ``value``. Only counts of letter pairs
     leave the executors, which number at most the alphabet's square.
     """
-    size, tables = len(ALPHABET), []
+    tables = []
     for strings in (random, ordinary):
-        counts = [[PRIOR_PAIRS / size**2] * size for _ in ALPHABET]
+        counts = [[0] * len(ALPHABET) for _ in ALPHABET]
         usable = strings.where(F.col("value").rlike(r"^[A-Za-z0-9+/_=.-]{2,}$"))
         for pair, n in _pairs(usable).collect():
             counts[ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] += n
-        tables.append([[n / sum(row) for n in row] for row in counts])
+        seen = [1 + sum(column) for column in zip(*counts)]
+        overall = [n / sum(seen) for n in seen]
+        tables.append(
+            [
+                [(n + BACKOFF_PAIRS * o) / (sum(row) + BACKOFF_PAIRS) for n, o in zip(row, overall)]
+                for row in counts
+            ]
+        )
     return [
         math.log(a / b) for one, other in zip(*tables) for a, b in zip(one, other)
     ]
