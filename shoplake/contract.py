@@ -32,17 +32,6 @@ STRING_FIELDS = (
     "category",
 )
 
-# The allowed event types, in their position order 0-7.
-DEFAULT_EVENT_TYPES = (
-    "page_view",
-    "product_view",
-    "add_to_cart",
-    "remove_from_cart",
-    "purchase",
-    "payment_approved",
-    "shipping",
-    "delivered",
-)
 
 # Quarantine reason codes, in the order a reasons list names them.
 REASON_CODES = (

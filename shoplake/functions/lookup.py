@@ -1,11 +1,9 @@
-"""Size-checked lookups against small dimension tables.
+"""Lookups against dimension tables.
 
 The product catalog and the event-type domain are looked up by every event
-line. Broadcasting them avoids shuffling the event side at all, but only a
-table of known, bounded size may be broadcast: ``dimension`` counts the
-table first and broadcasts it only under the row limit; above it the lookup
-stays an ordinary (shuffled) join. It also rejects a dimension whose key is
-repeated, since such a table would multiply event rows in the join.
+line. Spark broadcasts them while they are small in bytes and shuffles
+otherwise; what it can't know is whether a key is unique, which
+:func:`dimension` checks.
 """
 
 from __future__ import annotations
@@ -13,23 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def dimension(table: DataFrame, key: str) -> DataFrame:
+    """``table``, if ``key`` is unique in it.
 
-def dimension(
-    table: DataFrame, key: str, row_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """``table`` marked for broadcast when it has at most ``row_limit`` rows.
-
-    Raises ``ValueError`` when a non-null key occurs twice.
+    Raises ``ValueError`` when a non-null key occurs twice, since such a table
+    would multiply event rows in a join.
     """
-    stats = table.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(key).alias("keyed"),
-        F.count_distinct(key).alias("keys"),
-    ).first()
-    if stats["keyed"] != stats["keys"]:
+    if table.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").limit(1).count():
         raise ValueError(f"dimension key {key!r} is repeated")
-    if stats["rows"] <= row_limit:
-        return F.broadcast(table)
     return table

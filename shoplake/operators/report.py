@@ -21,18 +21,26 @@ LINE_KEY = ["source_file", "line_no"]
 
 
 def flag_lines(
-    checked: DataFrame, repeated: DataFrame, disordered: DataFrame
+    checked: DataFrame, repeated: DataFrame, disordered: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``is_duplicate``, ``is_out_of_order``, scores, ``is_invalid``
-    and ``reasons`` to row-checked lines."""
+    """Add ``is_duplicate``, scores, ``is_invalid`` and ``reasons`` to
+    row-checked lines, and ``is_out_of_order`` if ``disordered`` is given.
+
+    Disorder makes no line invalid, so only reports that count it need it.
+    """
     dup = repeated.select(*LINE_KEY, F.lit(True).alias("_dup"))
-    ooo = disordered.select(
-        *LINE_KEY, F.lit(True).alias("_ooo"), F.col("previous_time")
+    df = (
+        checked.join(dup, LINE_KEY, "left")
+        .withColumn("is_duplicate", F.coalesce("_dup", F.lit(False)))
+        .drop("_dup")
     )
-    df = checked.join(dup, LINE_KEY, "left").join(ooo, LINE_KEY, "left")
-    df = df.withColumn("is_duplicate", F.coalesce("_dup", F.lit(False))).withColumn(
-        "is_out_of_order", F.coalesce("_ooo", F.lit(False))
-    ).drop("_dup", "_ooo")
+    if disordered is not None:
+        ooo = disordered.select(*LINE_KEY, F.lit(True).alias("_ooo"), "previous_time")
+        df = (
+            df.join(ooo, LINE_KEY, "left")
+            .withColumn("is_out_of_order", F.coalesce("_ooo", F.lit(False)))
+            .drop("_ooo")
+        )
     flags = {
         "malformed_json": F.col("malformed"),
         "missing_fields": F.col("required_violation") > 0,

@@ -4,21 +4,21 @@ Events are independent: user, product, type, quantity and time are each
 drawn uniformly from a hash of (seed, attribute, event number), so a
 generated table is repeatable and every task draws its own rows without any
 shuffle. Products come from the catalog (rows with a price and a category)
-and types from the event-type domain, both joined as size-checked broadcast
-lookups on a drawn index.
+and types from the event-type domain, both joined on a drawn index.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.contract import WIRE_COLUMNS
 from shoplake.functions.draws import draw_int, uuid4_text
-from shoplake.functions.lookup import BROADCAST_ROW_LIMIT
 from shoplake.functions.timestamps import wire_time
+from shoplake.plans.staging import stage
+from shoplake.session import run_folder
 
 DAY_MICROS = 86_400_000_000
 
@@ -35,20 +35,30 @@ def parse_day(day: str) -> dt.datetime:
 
 
 def indexed(table: DataFrame, order: str) -> tuple[DataFrame, int]:
-    """Number the rows of a small table 0..n-1 by ``order``; return (table, n).
+    """Number the rows of a lookup table 0..n-1 by ``order``; return (table, n).
 
-    The numbering window has no partition key, so the table size is checked
-    first and must stay under the broadcast limit.
+    Each task numbers its range of ``order``, and the ranges' sizes say where
+    its numbers begin. The ranges are written down, since sorting again may cut
+    them elsewhere.
     """
-    n = table.limit(BROADCAST_ROW_LIMIT + 1).count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError("lookup table too large to index for drawing")
+    ranged = stage(
+        table.orderBy(order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            (F.monotonically_increasing_id() % (1 << 33)).alias("_row"),
+        ),
+        run_folder(table.sparkSession, "numbered"),
+    )
+    sizes = ranged.groupBy("_part").count().orderBy("_part").collect()
+    n, starts = 0, []
+    for part in sizes:
+        starts.append((part["_part"], n))
+        n += part["count"]
     if n == 0:
         raise ValueError("nothing to draw from: lookup table is empty")
-    numbered = table.withColumn(
-        "_idx", (F.row_number().over(Window.orderBy(order)) - 1).cast("bigint")
-    )
-    return F.broadcast(numbered), n
+    offsets = table.sparkSession.createDataFrame(starts, "_part int, _start long")
+    numbered = ranged.join(offsets, "_part").withColumn("_idx", F.col("_start") + F.col("_row"))
+    return numbered.drop("_part", "_row", "_start"), n
 
 
 def draw_events(

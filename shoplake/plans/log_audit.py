@@ -88,14 +88,15 @@ def flagged_lines(
     folder: str,
     work: str | None = None,
     *,
-    per_file: bool = False,
-    bucket_lines: int = DEFAULT_BUCKET_LINES,
+    disorder: bool = False,
 ) -> DataFrame:
     """Line verdicts of the landed log, with the row checks staged in
-    ``work`` (a fresh run folder when not given)."""
+    ``work`` (a fresh run folder when not given).
+
+    Only with ``disorder`` are lines compared with the one before."""
     work = work or run_folder(spark, "audit")
     checked = stage(checked_lines(spark, folder), f"{work}/row_checks")
-    return audit_lines(checked, per_file=per_file, bucket_lines=bucket_lines)
+    return audit_lines(checked) if disorder else flag_lines(checked, repeated_ids(checked))
 
 
 def typed_rows(flagged: DataFrame) -> DataFrame:
@@ -329,8 +330,9 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines per allowed event type, sorted by type."""
-    return type_counts(checked_lines(spark, folder)).orderBy("event_type")
+    """Lines per allowed event type, written as a table and sorted by type."""
+    counts = type_counts(checked_lines(spark, folder))
+    return stage(counts, f"{run_folder(spark, 'type-counts')}/counts").orderBy("event_type")
 
 
 def type_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +377,7 @@ def invalid_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Landed volume, invalid lines and disorder per landing day."""
-    flagged = flagged_lines(spark, folder)
+    flagged = flagged_lines(spark, folder, disorder=True)
     return (
         flagged.groupBy(F.to_date("landed_at").alias("landed_date"))
         .agg(
@@ -411,7 +413,14 @@ def ranked(df: DataFrame, order: list, n: int) -> DataFrame:
 
 def duplicate_id_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id carried by several lines: copies versus conflicting reuse."""
-    ids = well_formed(checked_lines(spark, folder)).filter(F.col("event_id").isNotNull())
+    ids = (
+        well_formed(checked_lines(spark, folder))
+        .filter(F.col("event_id").isNotNull())
+        .select("event_id", "raw", "source_file", "line_no", "landed_at")
+    )
+    # Few ids repeat, and only their lines are compared by text and file.
+    repeated = ids.groupBy("event_id").count().filter("count > 1").select("event_id")
+    ids = ids.join(repeated, "event_id")
     return (
         ids.groupBy("event_id")
         .agg(
@@ -485,7 +494,7 @@ def landing_lag_by_file(spark: SparkSession, folder: str) -> DataFrame:
         field_checked_lines(spark, folder)
         .groupBy("source_file")
         .agg(
-            F.first("landed_at").alias("landed_at"),
+            F.max("landed_at").alias("landed_at"),
             F.count(F.lit(1)).alias("n_lines"),
             F.count("event_time").alias("n_timed"),
             F.min("event_time").alias("min_time"),

@@ -17,6 +17,7 @@ from shoplake.operators.sessions import (
     session_summary,
 )
 from shoplake.plans.staging import stage
+from shoplake.plans.versions import version_numbers
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
 
@@ -71,22 +72,11 @@ def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
     same rows again yields the same content.
     """
     spark = updates.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                versions.append(int(name[2:]))
-    current = max(versions) if versions else None
+    current, following = version_numbers(spark, target)
     merged = updates.select(*S.STORE_COLUMNS)
-    if current is not None:
+    if current:
         merged = spark.read.parquet(f"{target}/v={current}").unionByName(merged)
-    new_version = f"{target}/v={(current or 0) + 1}"
+    new_version = f"{target}/v={following}"
     S.latest_per_id(merged).write.mode("errorifexists").parquet(new_version)
     return spark.read.parquet(new_version)
 
@@ -222,7 +212,8 @@ def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
     The steps are the allowed event types in their position order, from the
     page view to the delivery. ``step_rate`` is the share of the day's
-    page-viewing users (position 0) that reached the step. Users are first
+    page-viewing users (position 0) that reached the step; ``n_users`` also
+    counts users who viewed no page that day. Users are first
     reduced to one row per day, step and user (combined map-side, so a hot
     user costs one row per task), then counted per day and step.
     """
@@ -237,14 +228,21 @@ def daily_funnel(spark: SparkSession, folder: str) -> DataFrame:
     per_user = events.groupBy(
         F.to_date("event_time").alias("day"), "position", "event_type", "user_id"
     ).agg(F.count(F.lit(1)).alias("n"))
-    counts = per_user.groupBy("day", "position", "event_type").agg(
-        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_events")
+    viewed = per_user.where("position = 0").select("day", "user_id", F.lit(True).alias("viewed"))
+    counts = (
+        per_user.join(viewed, ["day", "user_id"], "left")
+        .groupBy("day", "position", "event_type")
+        .agg(
+            F.count(F.lit(1)).alias("n_users"),
+            F.sum("n").alias("n_events"),
+            F.count("viewed").alias("n_viewers"),
+        )
     )
     # At most one row per allowed type reaches each day's window.
     viewers = F.max(F.when(F.col("position") == 0, F.col("n_users"))).over(
         Window.partitionBy("day")
     )
-    return counts.withColumn("step_rate", F.col("n_users") / viewers)
+    return counts.withColumn("step_rate", F.col("n_viewers") / viewers).drop("n_viewers")
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,15 +398,19 @@ GROUP BY 1, 2
 """
 
 DAILY_FUNNEL_SQL = f"""
-WITH current AS ({STORE_UPSERT_LATEST_SQL}), steps AS (
-    SELECT CAST(timezone('UTC', e.event_time) AS DATE) AS day, t.position, e.event_type,
-           COUNT(DISTINCT e.user_id) AS n_users, COUNT(*) AS n_events
+WITH current AS ({STORE_UPSERT_LATEST_SQL}), reached AS (
+    SELECT CAST(timezone('UTC', e.event_time) AS DATE) AS day, t.position, e.event_type, e.user_id
     FROM current e JOIN event_types t ON e.event_type = t.event_type
     WHERE e.event_time IS NOT NULL AND e.user_id IS NOT NULL
-    GROUP BY 1, 2, 3
+), steps AS (
+    SELECT day, position, event_type,
+           COUNT(DISTINCT user_id) AS n_users, COUNT(*) AS n_events,
+           COUNT(DISTINCT user_id) FILTER (WHERE (day, user_id) IN (
+               SELECT (day, user_id) FROM reached WHERE position = 0)) AS n_viewers
+    FROM reached GROUP BY 1, 2, 3
 )
 SELECT day, position, event_type, n_users, n_events,
-       n_users / MAX(CASE WHEN position = 0 THEN n_users END) OVER (PARTITION BY day)
+       n_viewers / MAX(CASE WHEN position = 0 THEN n_users END) OVER (PARTITION BY day)
            AS step_rate
 FROM steps
 """
