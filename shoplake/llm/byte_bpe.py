@@ -37,6 +37,8 @@ from shoplake.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Characters scanned together; a longer text is scanned alone.
 BATCH_CHARS = 500_000
+#: Longest piece, in bytes, whose pairs are searched through for each merge.
+SHORT_BYTES = 40
 #: Characters of a row of the scan.
 ROW_CHARS = 256
 
@@ -152,6 +154,26 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: neighbours merge by lowest rank, the leftmost first."""
     if piece in ranks:
         return [ranks[piece]]
+    return (_merge_short if len(piece) <= SHORT_BYTES else _merge_long)(piece, ranks)
+
+
+def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Search all pairs for each merge; quickest for words."""
+    never = len(ranks) + 1
+    cuts = list(range(len(piece) + 1))
+    pairs = [ranks.get(piece[a : a + 2], never) for a in cuts[:-2]]
+    while pairs and (lowest := min(pairs)) < never:
+        i = pairs.index(lowest)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = ranks.get(piece[cuts[i] : cuts[i + 2]], never)
+        if i:
+            pairs[i - 1] = ranks.get(piece[cuts[i - 1] : cuts[i + 1]], never)
+    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Keep the pairs in a heap, so that a long run of letters takes no square time."""
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n - 1))
     waiting = []

@@ -9,7 +9,7 @@ from itertools import repeat
 import numpy as np
 
 #: Pieces remembered by one worker; the table then starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class PieceTable:

@@ -45,8 +45,6 @@ BLOCK_SCHEMA = (
 
 #: A full stop or comma that ends a word after a letter.
 CLOSING_MARK = re.compile(r"[.,](?=[ \n]|$)(?<=[^\W\d_].)")
-#: Distinct words that a worker remembers.
-REMEMBERED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -64,7 +62,7 @@ class WordTokenizer:
         self.library = Tokenizer.from_buffer(definition)
         self.library.encode_special_tokens = True
         self.vocabulary = self.library.get_vocab_size()
-        self.words = PieceTable(self._encode_words, REMEMBERED_WORDS)
+        self.words = PieceTable(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
         return (e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False))

@@ -57,14 +57,17 @@ class TermTable:
     """Which of the common terms each document of a sample has."""
 
     def __init__(self, texts: list[str | None]) -> None:
-        docs = [text_terms(t) for t in texts]
-        seen = Counter(joined.from_iterable(docs))
+        seen = Counter(joined.from_iterable(map(text_terms, texts)))
         self.terms = sorted(t for t, n in seen.items() if n >= LEAST_DOCS)
         place = {term: i for i, term in enumerate(self.terms)}
-        found = [[place[t] for t in place.keys() & terms] for terms in docs]
+        # The terms are taken again, for all documents' at once need much memory.
+        found = [
+            np.fromiter((place[t] for t in place.keys() & text_terms(text)), np.int32)
+            for text in texts
+        ]
         self.ends = np.cumsum([0] + [len(f) for f in found])
-        self.columns = np.fromiter(joined.from_iterable(found), np.int64, int(self.ends[-1]))
-        self.rows = np.repeat(np.arange(len(docs)), np.diff(self.ends))
+        self.columns = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int64)
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(self.ends))
 
 
 @dataclass
