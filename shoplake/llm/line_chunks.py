@@ -1,19 +1,20 @@
-"""Removing blocks of lines that a corpus repeats.
+"""Removing passages of lines that a corpus repeats.
 
-Documents are cut into chunks of whole lines where a rolling hash over the last
-lines says so. The cuts depend on nearby lines only, so a passage that was
-pasted elsewhere, below other lines, is cut in the same places again. Of every
-chunk of several lines that occurs more than once, the first occurrence stays,
-by ``doc_id`` and place, and the others go.
+A rolling hash runs over the hashes of a document's lines. A chunk of lines
+reaches as far as that hash keeps returning values seen earlier in the corpus,
+and ends where it gives a new one. These boundaries depend on the lines next to
+them only, so a passage is found wherever it was pasted, and found whole. Of
+every passage the first occurrence stays, by ``doc_id`` and place; later ones go.
 
-Chunk hashes only select what may be repeated; chunks are removed because their
-text is equal, byte by byte.
+Hashes only select what may be repeated. A line goes because its bytes are equal
+to those at the place it repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -24,147 +25,198 @@ from pyspark.sql.types import StringType
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
-#: Lines that decide on a cut after the last of them.
-WINDOW_LINES = 2
-#: One place in so many is cut.
-CUT_RARITY = 4
-LEAST_LINES = 2
-_MASK = (1 << 64) - 1
-_FACTOR = 0x9E3779B97F4A7C15
+#: Words that a repeated chunk of several lines needs; fewer may meet by chance.
+LEAST_WORDS = 20
+#: Words from which one line is a passage of its own.
+LONG_LINE_WORDS = 50
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_chunks(lines: list[str]) -> list[tuple[int, int]]:
-    """``(first line, line count)`` of each chunk; together they are all lines.
+def rolling_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line count and hash of every window over ``lines``.
 
-    A chunk has at least ``LEAST_LINES`` lines, but for a document's last.
+    Windows are all pairs of neighbours that aren't both blank, and long lines.
     """
-    hashes = [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines]
-    drop = pow(_FACTOR, WINDOW_LINES, 1 << 64)
-    chunks, first, rolling = [], 0, 0
-    for i, value in enumerate(hashes):
-        rolling = (rolling * _FACTOR + value) & _MASK
-        if i >= WINDOW_LINES:
-            rolling = (rolling - hashes[i - WINDOW_LINES] * drop) & _MASK
-        if (rolling >> 32) % CUT_RARITY == 0 and i + 1 - first >= LEAST_LINES:
-            chunks.append((first, i + 1 - first))
-            first = i + 1
-    if first < len(lines):
-        chunks.append((first, len(lines) - first))
-    return chunks
-
-
-def _chunk_hashes(batches: Iterator[pa.RecordBatch]):
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], np.uint64
+    )
+    filled = np.array([bool(line) and not line.isspace() for line in lines])
+    pairs = np.flatnonzero(filled[:-1] | filled[1:])
+    long = np.array(
+        [
+            i
+            for i, line in enumerate(lines)
+            if len(line) >= 2 * LONG_LINE_WORDS - 1 and len(line.split()) >= LONG_LINE_WORDS
+        ],
+        np.int64,
+    )
+    return (
+        np.concatenate([pairs, long]),
+        np.repeat([2, 1], [len(pairs), len(long)]),
+        np.concatenate([hashes[pairs] * _FACTOR + hashes[pairs + 1], hashes[long]]).view(np.int64),
+    )
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, firsts, counts, keys = [], [], [], []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            lines = (text.as_py() or "").split("\n")
-            for first, count in line_chunks(lines):
-                chunk = "\n".join(lines[first : first + count])
-                if count >= LEAST_LINES and not chunk.isspace():
-                    ids.append(doc_id)
-                    firsts.append(first)
-                    counts.append(count)
-                    keys.append(xxhash.xxh64_intdigest(chunk.encode("utf-8", "surrogatepass")) >> 1)
+        found = [rolling_hashes(text.as_py().split("\n")) for text in batch["text"]]
+        if not found:
+            continue
+        row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x, pa.int64()) for x in (ids, firsts, counts, keys)],
-            names=["doc_id", "first", "lines", "key"],
+            [
+                batch["doc_id"].take(row),
+                batch["version"].take(row),
+                *[pa.array(np.concatenate(part), pa.int64()) for part in zip(*found)],
+            ],
+            names=["doc_id", "version", "line", "lines", "key"],
         )
 
 
-def _chunk_texts(batches: Iterator[pa.RecordBatch]):
+def repeated_chunks(lines: list[str], windows: list[dict]) -> Iterator[tuple[int, dict[str, int]]]:
+    """``line, place it repeats`` for all lines of chunks with enough words.
+
+    ``windows`` are those seen before, each with the place of its first occurrence.
+    """
+    chunk: dict[int, dict] = {}
+    reached = 0
+
+    def closed():
+        if sum(len(lines[i].split()) for i in chunk) >= LEAST_WORDS:
+            yield from chunk.items()
+
+    for window in sorted(windows, key=lambda w: (w["line"], w["lines"])):
+        if window["line"] >= reached:
+            yield from closed()
+            chunk = {}
+        for i in range(window["lines"]):
+            first = window["first"]
+            chunk[window["line"] + i] = {**first, "line": first["line"] + i}
+        reached = max(reached, window["line"] + window["lines"])
+    yield from closed()
+
+
+_LINES = "doc_id long, version long, line long, first_id long, first_version long, first_line long, content string"
+_ARROW_LINES = pa.schema(
+    [(c.split()[0], pa.string() if c.endswith("string") else pa.int64()) for c in _LINES.split(", ")]
+)
+
+
+def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of repeated chunks, and those they are to be compared with."""
     for batch in batches:
         for i in range(batch.num_rows):
             lines = batch["text"][i].as_py().split("\n")
-            spans = batch["spans"][i].as_py()
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {
-                        "doc_id": batch["doc_id"][i].as_py(),
-                        **span,
-                        "chunk": "\n".join(lines[span["first"] : span["first"] + span["lines"]]),
-                    }
-                    for span in spans
-                ]
-            )
-
-
-def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(text, gone):
-        if gone is None or text is None:
+            doc = batch["doc_id"][i].as_py(), batch["version"][i].as_py()
+            rows = [
+                (*doc, line, first["doc_id"], first["version"], first["line"], lines[line])
+                for line, first in repeated_chunks(lines, batch["windows"][i].as_py() or [])
+            ]
+            rows += [
+                (*doc, line, None, None, None, lines[line])
+                for start in batch["wanted"][i].as_py() or []
+                for line in range(start["line"], start["line"] + start["lines"])
+            ]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_LINES)],
+                    schema=_ARROW_LINES,
+                )
+
+
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    def cut(text, numbers):
+        if numbers is None or text is None:
             return text
-        lines = text.split("\n")
-        for span in gone:
-            lines[span["first"] : span["first"] + span["lines"]] = [None] * span["lines"]
-        return "\n".join(line for line in lines if line is not None)
+        numbers = set(numbers)
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
+
+    return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
 
-    return pd.Series([cut(t, s) for t, s in zip(texts, spans)], dtype=object)
 
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, line`` of every line in a passage that occurred before.
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, lines`` of every chunk that occurred before."""
+    ``version`` is the hash of the text, which tells rows with one id apart.
+    """
     scratch = Scratch(docs.sparkSession, "chunks")
     texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("version"),
+        F.col("text").cast("string"),
     )
-    marks = scratch.keep(
-        texts.mapInArrow(_chunk_hashes, "doc_id long, first long, lines long, key long"), "marks"
+    windows = scratch.keep(
+        texts.where(F.col("text") != "").mapInArrow(
+            _windows, "doc_id long, version long, line long, lines long, key long"
+        ),
+        "windows",
     )
-    often = marks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    # A document's own chunks are few enough for one row.
-    wanted = (
-        marks.join(often, "key")
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("first", "lines", "key")).alias("spans"))
+    often = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    place = F.struct("doc_id", "version", "line")
+    shared = scratch.keep(windows.join(often, "key"), "shared")
+    first = shared.groupBy("key").agg(F.min(place).alias("first"))
+    later = scratch.keep(shared.join(first, "key").where(place != F.col("first")), "later")
+    # A document's own windows are few enough for one row.
+    asked = (
+        later.groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("line", "lines", "first")).alias("windows"))
+        .join(
+            later.groupBy("first.doc_id", "first.version").agg(
+                F.collect_set(F.struct("first.line", "lines")).alias("wanted")
+            ),
+            ["doc_id", "version"],
+            "full",
+        )
     )
-    chunks = scratch.keep(
-        texts.join(wanted, "doc_id").mapInArrow(
-            _chunk_texts, "doc_id long, first long, lines long, key long, chunk string"
-        ),
-        "texts",
+    lines = scratch.keep(
+        texts.join(asked, ["doc_id", "version"]).mapInArrow(_line_texts, _LINES), "lines"
     )
-    kept = (
-        chunks.groupBy("key", "chunk")
-        .agg(F.min(F.struct("doc_id", "first")).alias("kept"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    originals = lines.where("first_id is null").select(
+        F.col("doc_id").alias("first_id"),
+        F.col("version").alias("first_version"),
+        F.col("line").alias("first_line"),
+        "content",
     )
     return (
-        chunks.join(kept, ["key", "chunk"])
-        .where(F.struct("doc_id", "first") != F.col("kept"))
-        .select("doc_id", "first", "lines")
-        .distinct()
+        lines.where("first_id is not null")
+        .join(originals.distinct(), ["first_id", "first_version", "first_line", "content"], "left_semi")
+        .select("doc_id", "version", "line")
     )
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and ``removed_lines``.
+    """``docs`` with repeated passages cut from ``text``, and ``removed_lines``.
 
-    All rows and columns stay; a text that consists of repeated chunks becomes
-    empty. Null texts, texts of one line and rows without a ``doc_id`` are left
-    as they are. Rows that share a ``doc_id`` are taken for one document.
+    A passage is a run of lines with ``LEAST_WORDS`` words or more, or one line
+    with ``LONG_LINE_WORDS``. All rows and columns stay; a text that consists of
+    repeated passages becomes empty. Null texts and rows without a ``doc_id``
+    are left as they are. Repeated rows count as one document, and rows that
+    share only the ``doc_id`` as several.
     """
     gone = (
-        repeated_chunks(docs)
-        .groupBy(F.col("doc_id").alias("__chunk_id"))
-        .agg(
-            F.collect_list(F.struct("first", "lines")).alias("__spans"),
-            F.sum("lines").alias("__lines"),
-        )
+        repeated_lines(docs)
+        .groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
+        .agg(F.collect_set("line").alias("__gone"))
     )
-    joined = docs.join(gone, F.col("doc_id") == F.col("__chunk_id"), "left")
-    shorter = F.pandas_udf(_without_spans, StringType())
+    same = (docs["doc_id"] == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__version"))
+    shorter = F.pandas_udf(_without_lines, StringType())
+    joined = docs.join(gone, same, "left")
     return joined.select(
         *[
-            shorter("text", "__spans").alias("text") if c == "text" else joined[f"`{c}`"]
+            F.when(F.col("__gone").isNull(), joined["text"])
+            .otherwise(shorter("text", "__gone"))
+            .alias("text")
+            if c == "text"
+            else joined[f"`{c}`"]
             for c in docs.columns
             if c != "removed_lines"
         ],
-        F.coalesce("__lines", F.lit(0)).alias("removed_lines"),
+        F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("removed_lines"),
     )
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` without the line chunks that occurred before."""
+    """All ``documents`` without the passages of lines that occurred before."""
     return without_repeated_chunks(read_table(spark, folder, "documents")).select(
         "doc_id", "removed_lines", "text"
     )

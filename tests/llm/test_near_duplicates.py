@@ -9,7 +9,7 @@ import xxhash
 
 from shoplake.llm import simhash
 from shoplake.llm.cover_tree import link_vectors
-from shoplake.llm.line_chunks import line_chunks, without_repeated_chunks
+from shoplake.llm.line_chunks import without_repeated_chunks
 from shoplake.llm.simhash import covering_masks, simhash_groups, text_fingerprint
 
 
@@ -92,25 +92,28 @@ def test_vector_links(spark):
         assert (got.component_id, got.kept) == (root[row[0]], root[row[0]] == row[0])
 
 
-def test_repeated_passage_is_cut_once(spark):
+def test_repeated_passages_are_cut_whole(spark):
     rng = random.Random(3)
-    line = lambda: " ".join(str(rng.random()) for _ in range(3))
-    passage = [line() for _ in range(60)]
-    texts = ["\n".join([line() for _ in range(n)] + passage + [line()]) for n in (3, 8, 1)]
-    clean = ["\n".join(line() for _ in range(20)), "same line", "same line", "", None]
-    docs = spark.createDataFrame(
-        [(i, t, "x") for i, t in enumerate(texts + clean)], "doc_id long, text string, chunk string"
-    )
-    found = {r.doc_id: r for r in without_repeated_chunks(docs).collect()}
-    assert found[0].text == texts[0]
-    for i in (1, 2):
-        left = found[i].text.split("\n")
-        assert len(left) + found[i].removed_lines == len(texts[i].split("\n"))
-        assert sum(x in passage for x in left) < 20
-        assert [x for x in texts[i].split("\n") if x not in passage] == [x for x in left if x not in passage]
-    for i, text in enumerate(clean, len(texts)):
-        assert (found[i].text, found[i].removed_lines) == (text, 0)
-    assert sum(n for _, n in line_chunks(passage)) == len(passage)
+    line = lambda words=3: " ".join(str(rng.random()) for _ in range(words))
+    long, short, block = [line() for _ in range(60)], [line(15) for _ in range(2)], [line(60)]
+    texts = [
+        "\n".join([line() for _ in range(n)] + long + [line()] + short + [line(), *block, line()])
+        for n in (3, 8, 1)
+    ]
+    few = f"{line()}\n{line()}"
+    clean = ["\n".join(line() for _ in range(20)), "same line", "same line", few, few, "", "\n\n", None]
+    rows = [(i, t, "x") for i, t in enumerate(texts + clean)]
+    # The same row again, and another text under an id that is taken.
+    other = "\n".join(line() for _ in range(80))
+    rows += [rows[1], (2, other, "x"), (None, texts[0], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed_lines string")
+    found = [tuple(r) for r in without_repeated_chunks(docs).select("doc_id", "text", "removed_lines").collect()]
+    passages = {*long, *short, *block}
+    left = lambda text: "\n".join(x for x in text.split("\n") if x not in passages)
+    expected = [(0, texts[0], 0), (1, left(texts[1]), 63), (1, left(texts[1]), 63), (2, left(texts[2]), 63)]
+    expected += [(i, text, 0) for i, text in enumerate(clean, len(texts))]
+    expected += [(2, other, 0), (None, texts[0], 0)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_empty_tables(spark):
