@@ -32,24 +32,19 @@ LONG_LINE_WORDS = 50
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def rolling_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First line, line count and hash of every window over ``lines``.
+def rolling_hashes(lines: list[bytes], text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Place, line count and hash of every window over ``lines``.
 
-    Windows are all pairs of neighbours that aren't both blank, and long lines.
+    ``text`` numbers the text that each line is from. Windows are all pairs of
+    neighbours in one text that aren't both blank, and long lines.
     """
-    hashes = np.array(
-        [xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], np.uint64
-    )
-    filled = np.array([bool(line) and not line.isspace() for line in lines])
-    pairs = np.flatnonzero(filled[:-1] | filled[1:])
-    long = np.array(
-        [
-            i
-            for i, line in enumerate(lines)
-            if len(line) >= 2 * LONG_LINE_WORDS - 1 and len(line.split()) >= LONG_LINE_WORDS
-        ],
-        np.int64,
-    )
+    n = len(lines)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, n)
+    filled = np.fromiter(map(bool, map(bytes.strip, lines)), bool, n)
+    pairs = np.flatnonzero((text[:-1] == text[1:]) & (filled[:-1] | filled[1:]))
+    # So many words need at least a letter and a space each.
+    long = np.flatnonzero(np.fromiter(map(len, lines), np.int64, n) >= 2 * LONG_LINE_WORDS - 1)
+    long = long[[len(lines[i].split()) >= LONG_LINE_WORDS for i in long.tolist()]]
     return (
         np.concatenate([pairs, long]),
         np.repeat([2, 1], [len(pairs), len(long)]),
@@ -59,15 +54,18 @@ def rolling_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [rolling_hashes(text.as_py().split("\n")) for text in batch["text"]]
-        if not found:
-            continue
-        row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+        lines, ends = [], [0]
+        for text in batch["text"]:
+            lines += text.as_buffer().to_pybytes().split(b"\n")
+            ends.append(len(lines))
+        owner = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+        place, count, key = rolling_hashes(lines, owner)
+        row = owner[place]
         yield pa.RecordBatch.from_arrays(
             [
-                batch["doc_id"].take(row),
-                batch["version"].take(row),
-                *[pa.array(np.concatenate(part), pa.int64()) for part in zip(*found)],
+                batch["doc_id"].take(pa.array(row)),
+                batch["version"].take(pa.array(row)),
+                *map(pa.array, (place - np.array(ends)[row], count, key)),
             ],
             names=["doc_id", "version", "line", "lines", "key"],
         )
@@ -105,10 +103,11 @@ _ARROW_LINES = pa.schema(
 def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Lines of repeated chunks, and those they are to be compared with."""
     for batch in batches:
+        rows = []
         for i in range(batch.num_rows):
             lines = batch["text"][i].as_py().split("\n")
             doc = batch["doc_id"][i].as_py(), batch["version"][i].as_py()
-            rows = [
+            rows += [
                 (*doc, line, first["doc_id"], first["version"], first["line"], lines[line])
                 for line, first in repeated_chunks(lines, batch["windows"][i].as_py() or [])
             ]
@@ -117,11 +116,11 @@ def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for start in batch["wanted"][i].as_py() or []
                 for line in range(start["line"], start["line"] + start["lines"])
             ]
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_LINES)],
-                    schema=_ARROW_LINES,
-                )
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_LINES)],
+                schema=_ARROW_LINES,
+            )
 
 
 def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
