@@ -176,11 +176,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("line").alias("first_line"),
         "content",
     )
-    return (
-        lines.where("first_id is not null")
-        .join(originals.distinct(), ["first_id", "first_version", "first_line", "content"], "left_semi")
-        .select("doc_id", "version", "line")
+    # Equal copies are compared once, and only lines that differ are looked up
+    # again: those whose hashes collide, if any.
+    compared = ["first_id", "first_version", "first_line", "content"]
+    copies = lines.where("first_id is not null")
+    different = scratch.keep(
+        copies.select(compared).distinct().join(originals, compared, "left_anti"), "different"
     )
+    return copies.join(different, compared, "left_anti").select("doc_id", "version", "line")
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
