@@ -97,47 +97,30 @@ def field_checks(parsed: DataFrame) -> DataFrame:
     ).withColumn("non_string", F.size("non_string_fields").cast("int"))
 
 
-def domain_lookups(
-    catalog: DataFrame, event_types: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The event-type domain and the catalog as join-ready lookups.
-
-    Each table is size-checked (one small aggregate each) and marked for
-    broadcast when under the limit. A long-running job checks them once and
-    passes the result to every :func:`domain_checks` call.
-    """
+def event_type_check(checked: DataFrame, event_types: DataFrame) -> DataFrame:
+    """Add ``bad_event_type`` by an exact lookup in the allowed types."""
     types = dimension(event_types, "event_type").select(
         F.col("event_type").alias("_allowed_type")
     )
+    joined = checked.join(types, F.col("event_type") == F.col("_allowed_type"), "left")
+    return joined.select(
+        *checked.columns,
+        (~F.col("malformed") & F.col("_allowed_type").isNull()).alias("bad_event_type"),
+    )
+
+
+def catalog_checks(checked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``unknown_product``, ``name_mismatch`` and ``category_mismatch``
+    by an exact lookup in the catalog."""
     products = dimension(catalog, "product_id").select(
         F.col("product_id").alias("_catalog_id"),
         F.col("product_name").alias("_catalog_name"),
         F.col("category").alias("_catalog_category"),
     )
-    return types, products
-
-
-def domain_checks(
-    checked: DataFrame,
-    catalog: DataFrame,
-    event_types: DataFrame,
-    lookups: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
-    """Add ``bad_event_type``, ``unknown_product``, ``name_mismatch`` and
-    ``category_mismatch`` by exact lookups in the domain and the catalog.
-
-    ``lookups`` is the result of :func:`domain_lookups`, computed here when
-    not given.
-    """
-    types, products = lookups or domain_lookups(catalog, event_types)
-    ok = ~F.col("malformed")
-    joined = checked.join(
-        types, F.col("event_type") == F.col("_allowed_type"), "left"
-    ).join(products, F.col("product_id") == F.col("_catalog_id"), "left")
-    known = F.col("_catalog_id").isNotNull()
+    joined = checked.join(products, F.col("product_id") == F.col("_catalog_id"), "left")
+    ok, known = ~F.col("malformed"), F.col("_catalog_id").isNotNull()
     return joined.select(
         *checked.columns,
-        (ok & F.col("_allowed_type").isNull()).alias("bad_event_type"),
         (ok & ~known).alias("unknown_product"),
         (ok & known & ~F.col("product_name").eqNullSafe(F.col("_catalog_name"))).alias(
             "name_mismatch"
@@ -148,13 +131,7 @@ def domain_checks(
     )
 
 
-def check_lines(
-    lines: DataFrame,
-    catalog: DataFrame,
-    event_types: DataFrame,
-    lookups: tuple[DataFrame, DataFrame] | None = None,
-) -> DataFrame:
+def check_lines(lines: DataFrame, catalog: DataFrame, event_types: DataFrame) -> DataFrame:
     """Every row-local check of landed lines (one row per line)."""
-    return domain_checks(
-        field_checks(parse_lines(lines)), catalog, event_types, lookups
-    )
+    checked = field_checks(parse_lines(lines))
+    return catalog_checks(event_type_check(checked, event_types), catalog)

@@ -4,122 +4,54 @@ A session starts at a user's first event and at every event that comes more
 than ``gap_seconds`` after the user's previous event; events at the same
 instant always share a session.
 
-One window per user would sort a hot user (a tenth, or a third, of all rows)
-in a single task. Instead each user's events are cut into fixed event-time
-buckets of ``bucket_seconds``:
-
-* the previous time inside a bucket comes from a window over that bucket;
-* the first event of a bucket takes the latest time of the nearest earlier
-  bucket of the same user, found over a small one-row-per-bucket summary;
-* session numbers are a running count of starts: per bucket the starts are
-  counted, the counts are summed over earlier buckets on the summary, and
-  that offset is added to the running count inside the bucket.
-
-Results do not depend on the bucket size; only the largest task does.
+Time is cut into slots as long as that pause. Two events of a user in one slot
+are always in one session, so events are first counted per user and slot, which
+needs no order and combines before the shuffle. Pauses are then looked for
+between slots. A user has no more of those than the table's time span holds,
+however many events there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 30 * 60
-DEFAULT_BUCKET_SECONDS = 60 * 60
-
 
-def _micros(seconds: int) -> Column:
-    return F.lit(int(seconds) * 1_000_000)
 
+def slot_counts(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Time span, events, cart adds and purchases per user and slot.
 
-def mark_session_starts(
-    events: DataFrame,
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Add ``time_bucket`` and ``starts_session`` (1 or 0) to timed events.
-
-    Rows without ``user_id`` or ``event_time`` are dropped. The input is
-    read twice (the bucket summary and the rows), so a job should pass a
-    staged table.
+    Rows without ``user_id`` or ``event_time`` are dropped.
     """
-    timed = events.filter(
-        F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
-    ).withColumn("_t", F.unix_micros("event_time"))
-    timed = timed.withColumn(
-        "time_bucket", F.floor(F.col("_t") / _micros(bucket_seconds))
-    )
-
-    per_bucket = timed.groupBy("user_id", "time_bucket").agg(F.max("_t").alias("_last"))
-    carry = per_bucket.select(
-        "user_id",
-        "time_bucket",
-        F.lag("_last")
-        .over(Window.partitionBy("user_id").orderBy("time_bucket"))
-        .alias("_carried"),
-    )
-    in_bucket = Window.partitionBy("user_id", "time_bucket").orderBy("_t")
-    previous = F.coalesce(F.lag("_t").over(in_bucket), F.col("_carried"))
+    time = F.unix_micros("event_time")
     return (
-        timed.join(carry, ["user_id", "time_bucket"])
-        .withColumn(
-            "starts_session",
-            F.when(
-                previous.isNull() | (F.col("_t") - previous > _micros(gap_seconds)), 1
-            ).otherwise(0),
+        events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id", (time - F.pmod(time, F.lit(gap_seconds * 1_000_000))).alias("slot"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count(F.lit(1)).alias("n_events"),
+            F.count_if(F.col("event_type") == "add_to_cart").alias("n_cart_adds"),
+            F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
         )
-        .drop("_t", "_carried")
     )
 
 
-def number_sessions(marked: DataFrame) -> DataFrame:
-    """Add ``session_no`` to the output of :func:`mark_session_starts`.
-
-    The input is read twice (the start counts and the rows), so a job should
-    pass a staged table.
-    """
-    starts = marked.groupBy("user_id", "time_bucket").agg(
-        F.sum("starts_session").alias("_n")
-    )
-    earlier = (
-        Window.partitionBy("user_id")
-        .orderBy("time_bucket")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = starts.select(
-        "user_id",
-        "time_bucket",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    # The default frame of an ordered window is a range frame, so events at
-    # the same instant get the same running count.
-    in_bucket = Window.partitionBy("user_id", "time_bucket").orderBy("event_time")
-    running = F.sum("starts_session").over(in_bucket)
-    numbered = marked.join(offsets, ["user_id", "time_bucket"]).withColumn(
-        "session_no", (F.col("_offset") + running).cast("bigint")
-    )
-    return numbered.drop("time_bucket", "starts_session", "_offset")
-
-
-def sessionize(
-    events: DataFrame,
-    gap_seconds: int = DEFAULT_GAP_SECONDS,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
-    """Add ``session_no`` (1, 2, ... per user in time order) to events.
-
-    Rows without ``user_id`` or ``event_time`` are dropped. Without staging
-    in between, the input is computed several times; jobs over large tables
-    stage the input and the marked rows (see the store reports).
-    """
-    return number_sessions(mark_session_starts(events, gap_seconds, bucket_seconds))
-
-
-def session_summary(sessions: DataFrame) -> DataFrame:
-    """One row per user session: span, events, cart adds and purchases."""
-    return sessions.groupBy("user_id", "session_no").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("n_events"),
-        F.count_if(F.col("event_type") == "add_to_cart").alias("n_cart_adds"),
-        F.count_if(F.col("event_type") == "purchase").alias("n_purchases"),
+def session_summary(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per user session, numbered from 1 in time order per user: span,
+    events, cart adds and purchases."""
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_order))
+    starts = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)).cast("bigint")
+    return (
+        slot_counts(events, gap_seconds)
+        .withColumn("starts", starts)
+        .withColumn("session_no", F.sum("starts").over(in_order))
+        .groupBy("user_id", "session_no")
+        .agg(
+            F.min("first_time").alias("session_start"),
+            F.max("last_time").alias("session_end"),
+            *[F.sum(c).alias(c) for c in ("n_events", "n_cart_adds", "n_purchases")],
+        )
     )

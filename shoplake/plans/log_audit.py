@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.contract import REASON_CODES, TYPED_EVENT_COLUMNS
-from shoplake.operators.line_checks import check_lines, field_checks, parse_lines
+from shoplake.operators.line_checks import (
+    catalog_checks,
+    check_lines,
+    event_type_check,
+    field_checks,
+    parse_lines,
+)
 from shoplake.operators.report import (
     first_problems,
     flag_lines,
@@ -37,6 +43,7 @@ from shoplake.plans.staging import stage
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
 from shoplake.sources.event_log import landed_lines, log_order, log_position
+from shoplake.sources.text_files import scan_landed_lines
 
 
 # ---------------------------------------------------------------- building blocks
@@ -56,6 +63,20 @@ def field_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     return field_checks(parse_lines(lines_of(spark, folder)))
 
 
+def type_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-checked lines with the verdict on their event type."""
+    return event_type_check(
+        field_checked_lines(spark, folder), tables.event_types(spark, folder)
+    )
+
+
+def catalog_checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-checked lines compared with the catalog."""
+    return catalog_checks(
+        field_checked_lines(spark, folder), tables.product_catalog(spark, folder)
+    )
+
+
 def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Row-checked landed lines, computed lazily."""
     return check_lines(
@@ -172,7 +193,7 @@ def check_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_event_type(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines whose event_type is not exactly an allowed type."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(type_checked_lines(spark, folder)).select(
         "source_file", "line_no", "bad_event_type"
     )
 
@@ -186,7 +207,7 @@ def check_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unknown_product(spark: SparkSession, folder: str) -> DataFrame:
     """Well-formed lines whose product_id is not a catalog key."""
-    return well_formed(checked_lines(spark, folder)).select(
+    return well_formed(catalog_checked_lines(spark, folder)).select(
         "source_file", "line_no", "unknown_product"
     )
 
@@ -194,7 +215,7 @@ def check_unknown_product(spark: SparkSession, folder: str) -> DataFrame:
 def check_catalog_match(spark: SparkSession, folder: str) -> DataFrame:
     """Name and category disagreement with the catalog, for known products."""
     return (
-        well_formed(checked_lines(spark, folder))
+        well_formed(catalog_checked_lines(spark, folder))
         .filter(~F.col("unknown_product"))
         .select(
             "source_file", "line_no", "product_id", "name_mismatch", "category_mismatch"
@@ -284,6 +305,32 @@ def validate_event_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def validate_path(
+    spark: SparkSession,
+    path: str,
+    catalog: DataFrame,
+    event_types: DataFrame,
+    output: str | None = None,
+    *,
+    bucket_lines: int = DEFAULT_BUCKET_LINES,
+) -> DataFrame:
+    """Validate a text file, or all files of a folder, in one call.
+
+    Files count as landed when they were last changed. A missing path is an
+    error. Writes and returns what :func:`validate_log` does, into a new run
+    folder unless ``output`` is given.
+    """
+    prepare_session(spark)
+    return validate_log(
+        spark,
+        scan_landed_lines(spark, path),
+        catalog,
+        event_types,
+        output or run_folder(spark, "validation"),
+        bucket_lines=bucket_lines,
+    )
+
+
 def validate_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -312,11 +359,15 @@ def validate_each_file(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def typed_clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid landed lines as typed events, written partitioned by day."""
+def typed_clean_events(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Valid landed lines as typed events, written partitioned by day.
+
+    The table ``output`` is replaced; without it, a new run folder is used."""
     work = run_folder(spark, "clean-events")
     flagged = flagged_lines(spark, folder, work)
-    events = stage(typed_events(flagged), f"{work}/events", "event_date")
+    events = stage(typed_events(flagged), output or f"{work}/events", "event_date")
     return events.select(*TYPED_EVENT_COLUMNS)
 
 
@@ -331,13 +382,13 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per allowed event type, written as a table and sorted by type."""
-    counts = type_counts(checked_lines(spark, folder))
+    counts = type_counts(type_checked_lines(spark, folder))
     return stage(counts, f"{run_folder(spark, 'type-counts')}/counts").orderBy("event_type")
 
 
 def type_counts_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per allowed event type in each landed file."""
-    return type_counts(checked_lines(spark, folder), "source_file").select(
+    return type_counts(type_checked_lines(spark, folder), "source_file").select(
         "source_file", "event_type", "n"
     )
 
@@ -414,7 +465,7 @@ def ranked(df: DataFrame, order: list, n: int) -> DataFrame:
 def duplicate_id_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each event id carried by several lines: copies versus conflicting reuse."""
     ids = (
-        well_formed(checked_lines(spark, folder))
+        well_formed(field_checked_lines(spark, folder))
         .filter(F.col("event_id").isNotNull())
         .select("event_id", "raw", "source_file", "line_no", "landed_at")
     )
@@ -457,7 +508,7 @@ def repeated_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 def unknown_product_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Product ids the catalog does not know, with their line counts."""
     return (
-        well_formed(checked_lines(spark, folder))
+        well_formed(catalog_checked_lines(spark, folder))
         .filter(F.col("unknown_product"))
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("n_lines"))
@@ -467,7 +518,7 @@ def unknown_product_ids(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_drift_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per known product, lines disagreeing with its catalog name or category."""
     return (
-        well_formed(checked_lines(spark, folder))
+        well_formed(catalog_checked_lines(spark, folder))
         .filter(~F.col("unknown_product"))
         .groupBy("product_id")
         .agg(
@@ -481,7 +532,7 @@ def catalog_drift_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def event_type_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Event type strings in the log that are not allowed types."""
     return (
-        well_formed(checked_lines(spark, folder))
+        well_formed(type_checked_lines(spark, folder))
         .filter(F.col("bad_event_type") & F.col("event_type").isNotNull())
         .groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("n_lines"))

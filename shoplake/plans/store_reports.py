@@ -11,11 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.lookup import dimension
 from shoplake.operators import store as S
-from shoplake.operators.sessions import (
-    mark_session_starts,
-    number_sessions,
-    session_summary,
-)
+from shoplake.operators.sessions import session_summary
 from shoplake.plans.staging import stage
 from shoplake.plans.versions import version_numbers
 from shoplake.session import prepare_session, run_folder
@@ -249,16 +245,7 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of the current stored events: a user's events split at
     pauses of more than 30 minutes, one row per session with its span,
     events, cart adds and purchases."""
-    work = run_folder(spark, "sessions")
-    # The deduplicated events and the marked rows are each read by a bucket
-    # summary and by the rows themselves; staging them keeps the store
-    # deduplication to one pass.
-    events = stage(
-        current_events(spark, folder).select("user_id", "event_time", "event_type"),
-        f"{work}/events",
-    )
-    marked = stage(mark_session_starts(events), f"{work}/marked")
-    return session_summary(number_sessions(marked))
+    return session_summary(current_events(spark, folder))
 
 
 def cart_abandonment_by_day(spark: SparkSession, folder: str) -> DataFrame:

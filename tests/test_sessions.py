@@ -1,5 +1,5 @@
 """Sessionization: hand-built edge cases and a plain-Python check on whole
-tables for several bucket sizes (results must not depend on them)."""
+tables for several pauses."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shoplake.operators.sessions import session_summary, sessionize
+from shoplake.operators.sessions import session_summary
 from shoplake.plans import store_reports as R
 
 UTC = dt.timezone.utc
@@ -49,12 +49,11 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600, 10**9])
-def test_edge_cases(spark, bucket_seconds):
+def test_edge_cases(spark):
     df = spark.createDataFrame(
         EVENTS, "user_id string, event_time timestamp, event_type string"
     )
-    summary = session_summary(sessionize(df, bucket_seconds=bucket_seconds))
+    summary = session_summary(df)
     got = summary.select(
         "user_id",
         "session_no",
@@ -86,8 +85,8 @@ def plain_sessions(rows, gap_micros=30 * 60 * 1_000_000):
     return dict(counts)
 
 
-@pytest.mark.parametrize("bucket_seconds", [60, 3600, 10**9])
-def test_whole_table_matches_plain_scan(spark, bucket_seconds):
+@pytest.mark.parametrize("gap_seconds", [1, 60, 1800, 10**9])
+def test_whole_table_matches_plain_scan(spark, gap_seconds):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     events = R.current_events(spark, folder)
     rows = [
@@ -96,6 +95,6 @@ def test_whole_table_matches_plain_scan(spark, bucket_seconds):
     ]
     got = {
         (r.user_id, r.session_no): r.n_events
-        for r in session_summary(sessionize(events, bucket_seconds=bucket_seconds)).collect()
+        for r in session_summary(events, gap_seconds).collect()
     }
-    assert got == plain_sessions(rows)
+    assert got == plain_sessions(rows, gap_seconds * 1_000_000)
