@@ -25,8 +25,6 @@ from pyspark.sql.types import StringType
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
-#: Words that a repeated chunk of several lines needs; fewer may meet by chance.
-LEAST_WORDS = 20
 #: Words from which one line is a passage of its own.
 LONG_LINE_WORDS = 50
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +70,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_chunks(lines: list[str], windows: list[dict]) -> Iterator[tuple[int, dict[str, int]]]:
-    """``line, place it repeats`` for all lines of chunks with enough words.
+    """``line, place it repeats`` for all lines of chunks that are passages.
 
     ``windows`` are those seen before, each with the place of its first occurrence.
     """
@@ -80,7 +78,8 @@ def repeated_chunks(lines: list[str], windows: list[dict]) -> Iterator[tuple[int
     reached = 0
 
     def closed():
-        if sum(len(lines[i].split()) for i in chunk) >= LEAST_WORDS:
+        words = [len(lines[i].split()) for i in chunk]
+        if sum(map(bool, words)) > 1 or sum(words) >= LONG_LINE_WORDS:
             yield from chunk.items()
 
     for window in sorted(windows, key=lambda w: (w["line"], w["lines"])):
@@ -154,7 +153,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "version", "line")
     shared = scratch.keep(windows.join(often, "key"), "shared")
     first = shared.groupBy("key").agg(F.min(place).alias("first"))
-    later = scratch.keep(shared.join(first, "key").where(place != F.col("first")), "later")
+    # The first occurrence stays whole, also where the next one begins within it.
+    within = (
+        (F.col("doc_id") == F.col("first.doc_id"))
+        & (F.col("version") == F.col("first.version"))
+        & (F.col("line") < F.col("first.line") + F.col("lines"))
+    )
+    later = scratch.keep(shared.join(first, "key").where(~within), "later")
     # A document's own windows are few enough for one row.
     asked = (
         later.groupBy("doc_id", "version")
@@ -189,8 +194,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines``.
 
-    A passage is a run of lines with ``LEAST_WORDS`` words or more, or one line
-    with ``LONG_LINE_WORDS``. All rows and columns stay; a text that consists of
+    A passage is a run of two or more lines that aren't blank, however short, or
+    one line with ``LONG_LINE_WORDS``. All rows and columns stay; a text that consists of
     repeated passages becomes empty. Null texts and rows without a ``doc_id``
     are left as they are. Repeated rows count as one document, and rows that
     share only the ``doc_id`` as several.

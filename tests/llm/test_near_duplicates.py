@@ -101,8 +101,8 @@ def test_repeated_passages_are_cut_whole(spark):
         for n in (3, 8, 1)
     ]
     few = f"{line()}\n{line()}"
-    clean = ["\n".join(line() for _ in range(20)), "same line", "same line", few, few, "", "\n\n", None]
-    rows = [(i, t, "x") for i, t in enumerate(texts + clean)]
+    clean = ["\n".join(line() for _ in range(20)), "same line", "same line", few, "", "\n\n", None]
+    rows = [(i, t, "x") for i, t in enumerate([*texts, *clean, few])]
     # The same row again, and another text under an id that is taken.
     other = "\n".join(line() for _ in range(80))
     rows += [rows[1], (2, other, "x"), (None, texts[0], "x")]
@@ -112,10 +112,18 @@ def test_repeated_passages_are_cut_whole(spark):
     left = lambda text: "\n".join(x for x in text.split("\n") if x not in passages)
     expected = [(0, texts[0], 0), (1, left(texts[1]), 63), (1, left(texts[1]), 63), (2, left(texts[2]), 63)]
     expected += [(i, text, 0) for i, text in enumerate(clean, len(texts))]
-    expected += [(2, other, 0), (None, texts[0], 0)]
+    expected += [(len(texts + clean), "", 2), (2, other, 0), (None, texts[0], 0)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_short_runs_of_lines_are_cut(spark):
+    texts = ["Yes.\nNo.", "one\nYes.\nNo.\ntwo", "Yes.\nNo.", "Yes.", "so\nso\nso", "a\n\nb", "a\n\nc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_chunks(docs).collect()}
+    assert [found[i] for i in range(3)] == [(texts[0], 0), ("one\ntwo", 2), ("", 2)]
+    assert [found[i] for i in range(3, 7)] == [(t, 0) for t in texts[3:]]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash_groups(docs).collect() == []
