@@ -1,22 +1,25 @@
-"""Removing passages of lines that a corpus repeats.
+"""Removing passages that a corpus repeats.
 
-A rolling hash runs over the hashes of a document's lines. A chunk of lines
-reaches as far as that hash keeps returning values seen earlier in the corpus,
-and ends where it gives a new one. These boundaries depend on the lines next to
-them only, so a passage is found wherever it was pasted, and found whole. Of
-every passage the first occurrence stays, by ``doc_id`` and place; later ones go.
+Texts are split into pieces at line ends, and within lines at sentence ends, so
+that a passage is also found where it was pasted into running text. A rolling
+hash runs over the pieces. Repeated are runs of sentences with ``LEAST_WORDS``
+words or more, and two or more lines of any length. Such runs depend on their own
+pieces only, so a passage is found wherever it was pasted. Of every passage the
+first occurrence stays, by ``doc_id`` and place; later ones go.
 
-Hashes only select what may be repeated. A line goes because its bytes are equal
+Hashes only select what may be repeated. A piece goes because its bytes are equal
 to those at the place it repeats.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,115 +28,169 @@ from pyspark.sql.types import StringType
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
-#: Words from which one line is a passage of its own.
-LONG_LINE_WORDS = 50
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-
-
-def rolling_hashes(lines: list[bytes], text: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Place, line count and hash of every window over ``lines``.
-
-    ``text`` numbers the text that each line is from. Windows are all pairs of
-    neighbours in one text that aren't both blank, and long lines.
+#: Words that make a run of sentences a passage; fewer may meet by chance.
+LEAST_WORDS = 20
+#: What parts pieces: a line end, or the space after a sentence.
+_BETWEEN = re.compile(rb"(\n|(?<=[.!?])[ \t]+)")
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
+    """The pieces of ``text`` that aren't blank, and the number of each one's line."""
+    parts = _BETWEEN.split(text)
+    pieces, lines, line = [], [], 0
+    for i in range(0, len(parts), 2):
+        if i and parts[i - 1] == b"\n":
+            line += 1
+        if parts[i].strip():
+            pieces.append(parts[i])
+            lines.append(line)
+    return pieces, lines
+
+
+def passage_runs(
+    pieces: list[bytes], line: np.ndarray, text: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First piece, piece count and hash of the shortest runs that are passages.
+
+    ``line`` and ``text`` number the line and text that each piece is from.
+    Every longer passage is a union of these runs.
     """
-    n = len(lines)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, n)
-    filled = np.fromiter(map(bool, map(bytes.strip, lines)), bool, n)
-    pairs = np.flatnonzero((text[:-1] == text[1:]) & (filled[:-1] | filled[1:]))
-    # So many words need at least a letter and a space each.
-    long = np.flatnonzero(np.fromiter(map(len, lines), np.int64, n) >= 2 * LONG_LINE_WORDS - 1)
-    long = long[[len(lines[i].split()) >= LONG_LINE_WORDS for i in long.tolist()]]
-    return (
-        np.concatenate([pairs, long]),
-        np.repeat([2, 1], [len(pairs), len(long)]),
-        np.concatenate([hashes[pairs] * _FACTOR + hashes[pairs + 1], hashes[long]]).view(np.int64),
+    n = len(pieces)
+    words = np.fromiter((len(p.split()) for p in pieces), np.int64, n)
+    before = np.concatenate([[0], np.cumsum(words)])
+    # The shortest run with enough words from each piece on, and up to each piece.
+    ends = np.searchsorted(before, before[:-1] + LEAST_WORDS)
+    starts = np.searchsorted(before, before[1:] - LEAST_WORDS, side="right") - 1
+    onward, back = np.flatnonzero(ends <= n), np.flatnonzero(starts >= 0)
+    runs = np.unique(
+        np.concatenate([onward * (n + 1) + ends[onward], starts[back] * (n + 1) + back + 1])
     )
-
-
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Two neighbouring lines with fewer words.
+    new_line = np.ones(n + 1, bool)
+    new_line[1:-1] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
+    edges = np.flatnonzero(new_line)
+    pairs = np.flatnonzero(before[edges[2:]] - before[edges[:-2]] < LEAST_WORDS)
+    first = np.concatenate([runs // (n + 1), edges[pairs]])
+    end = np.concatenate([runs % (n + 1), edges[pairs + 2]])
+    # Where the line ends within a pair is part of its hash.
+    middle = np.concatenate([np.zeros(len(runs), np.int64), edges[pairs + 1] - edges[pairs]])
+    inside = text[first] == text[end - 1]
+    first, end, middle = first[inside], end[inside], middle[inside]
+
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, n)
+    power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * power(_FACTOR)[:-1], dtype=np.uint64)]
+    rolling = (sums[end] - sums[first]) * power(pow(_FACTOR, -1, 1 << 64))[first]
+    return first, end - first, (rolling + middle.astype(np.uint64)).view(np.int64)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, ends = [], [0]
+        pieces, lines, ends = [], [], [0]
         for text in batch["text"]:
-            lines += text.as_buffer().to_pybytes().split(b"\n")
-            ends.append(len(lines))
+            own, line = split_pieces(text.as_buffer().to_pybytes())
+            pieces += own
+            lines += line
+            ends.append(len(pieces))
+        if not pieces:
+            continue
         owner = np.repeat(np.arange(batch.num_rows), np.diff(ends))
-        place, count, key = rolling_hashes(lines, owner)
-        row = owner[place]
+        first, count, key = passage_runs(pieces, np.array(lines), owner)
+        row = owner[first]
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"].take(pa.array(row)),
                 batch["version"].take(pa.array(row)),
-                *map(pa.array, (place - np.array(ends)[row], count, key)),
+                *map(pa.array, (first - np.array(ends)[row], count, key)),
             ],
-            names=["doc_id", "version", "line", "lines", "key"],
+            names=["doc_id", "version", "piece", "pieces", "key"],
         )
 
 
-def repeated_chunks(lines: list[str], windows: list[dict]) -> Iterator[tuple[int, dict[str, int]]]:
-    """``line, place it repeats`` for all lines of chunks that are passages.
-
-    ``windows`` are those seen before, each with the place of its first occurrence.
-    """
-    chunk: dict[int, dict] = {}
-    reached = 0
-
-    def closed():
-        words = [len(lines[i].split()) for i in chunk]
-        if sum(map(bool, words)) > 1 or sum(words) >= LONG_LINE_WORDS:
-            yield from chunk.items()
-
-    for window in sorted(windows, key=lambda w: (w["line"], w["lines"])):
-        if window["line"] >= reached:
-            yield from closed()
-            chunk = {}
-        for i in range(window["lines"]):
-            first = window["first"]
-            chunk[window["line"] + i] = {**first, "line": first["line"] + i}
-        reached = max(reached, window["line"] + window["lines"])
-    yield from closed()
-
-
-_LINES = "doc_id long, version long, line long, first_id long, first_version long, first_line long, content string"
-_ARROW_LINES = pa.schema(
-    [(c.split()[0], pa.string() if c.endswith("string") else pa.int64()) for c in _LINES.split(", ")]
+_PIECES = (
+    "doc_id long, version long, piece long, line long, "
+    "first_id long, first_version long, first_piece long, content binary"
+)
+_ARROW_PIECES = pa.schema(
+    [(c.split()[0], pa.binary() if c.endswith("binary") else pa.int64()) for c in _PIECES.split(", ")]
 )
 
 
-def _line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lines of repeated chunks, and those they are to be compared with."""
+def _each_piece(runs: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """List and number of every piece in lists of runs, its run, and its place in that."""
+    flat = runs.flatten()
+    count = flat.field("pieces").to_numpy()
+    run = np.repeat(np.arange(len(flat)), count)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    return pc.list_parent_indices(runs).to_numpy()[run], flat.field("piece").to_numpy()[run] + place, run, place
+
+
+def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of repeated runs, and those they are to be compared with."""
     for batch in batches:
-        rows = []
-        for i in range(batch.num_rows):
-            lines = batch["text"][i].as_py().split("\n")
-            doc = batch["doc_id"][i].as_py(), batch["version"][i].as_py()
-            rows += [
-                (*doc, line, first["doc_id"], first["version"], first["line"], lines[line])
-                for line, first in repeated_chunks(lines, batch["windows"][i].as_py() or [])
-            ]
-            rows += [
-                (*doc, line, None, None, None, lines[line])
-                for start in batch["wanted"][i].as_py() or []
-                for line in range(start["line"], start["line"] + start["lines"])
-            ]
-        if rows:
+        pieces, lines, starts = [], [], []
+        for text in batch["text"]:
+            own, line = split_pieces(text.as_buffer().to_pybytes())
+            starts.append(len(pieces))
+            pieces += own
+            lines += line
+        pieces, lines, starts = pa.array(pieces, pa.binary()), pa.array(lines, pa.int64()), np.array(starts)
+        for column in ("runs", "wanted"):
+            row, number, run, place = _each_piece(batch[column])
+            at, one = np.unique(starts[row] + number, return_index=True)
+            first = [pa.nulls(len(at), pa.int64())] * 3
+            if column == "runs":
+                source = batch[column].flatten().field("first")
+                ids = [source.field(c).take(pa.array(run[one])) for c in ("doc_id", "version")]
+                first = [*ids, pa.array(source.field("piece").to_numpy()[run[one]] + place[one])]
+            document = [batch[c].take(pa.array(row[one])) for c in ("doc_id", "version")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_LINES)],
-                schema=_ARROW_LINES,
+                [*document, pa.array(number[one]), lines.take(pa.array(at)), *first, pieces.take(pa.array(at))],
+                schema=_ARROW_PIECES,
             )
 
 
-def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+def without_pieces(text: bytes, gone: set[int]) -> bytes:
+    """``text`` without the pieces numbered in ``gone``, and blank lines between them."""
+    parts = _BETWEEN.split(text)
+    left, blank, number, cut, new_line = [], [], 0, False, False
+    for i in range(0, len(parts), 2):
+        gap = parts[i - 1] if i else b""
+        new_line |= gap == b"\n"
+        if not parts[i].strip():
+            # Space that ends a line stays or goes with the sentence before it.
+            if gap == b"\n" or not i:
+                blank.append(parts[i])
+            elif not cut:
+                left[-1] += gap + parts[i]
+            continue
+        was_cut, cut = cut, number in gone
+        number += 1
+        if not (was_cut and cut):
+            left += blank
+        blank = []
+        if cut:
+            continue
+        if new_line or not left:
+            left.append(parts[i])
+        else:
+            left[-1] += gap + parts[i]
+        new_line = False
+    return b"\n".join(left + blank)
+
+
+def _without_pieces(texts: pd.Series, gone: pd.Series) -> pd.Series:
     def cut(text, numbers):
         if numbers is None or text is None:
             return text
-        numbers = set(numbers)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in numbers)
+        return without_pieces(text.encode(), set(numbers)).decode()
 
     return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, line`` of every line in a passage that occurred before.
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, piece, line`` of all pieces in passages that occurred before.
 
     ``version`` is the hash of the text, which tells rows with one id apart.
     """
@@ -143,70 +200,74 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("version"),
         F.col("text").cast("string"),
     )
-    windows = scratch.keep(
+    runs = scratch.keep(
         texts.where(F.col("text") != "").mapInArrow(
-            _windows, "doc_id long, version long, line long, lines long, key long"
+            _runs, "doc_id long, version long, piece long, pieces long, key long"
         ),
-        "windows",
+        "runs",
+    )
+    # Written first, so that joins can deal a very common key to several tasks.
+    often = scratch.keep(
+        runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "often"
     )
-    often = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    place = F.struct("doc_id", "version", "line")
-    shared = scratch.keep(windows.join(often, "key"), "shared")
-    first = shared.groupBy("key").agg(F.min(place).alias("first"))
+    place = F.struct("doc_id", "version", "piece")
+    shared = scratch.keep(runs.join(often, "key"), "shared")
+    first = scratch.keep(shared.groupBy("key").agg(F.min(place).alias("first")), "first")
     # The first occurrence stays whole, also where the next one begins within it.
     within = (
         (F.col("doc_id") == F.col("first.doc_id"))
         & (F.col("version") == F.col("first.version"))
-        & (F.col("line") < F.col("first.line") + F.col("lines"))
+        & (F.col("piece") < F.col("first.piece") + F.col("pieces"))
     )
     later = scratch.keep(shared.join(first, "key").where(~within), "later")
-    # A document's own windows are few enough for one row.
+    # A document's own runs are few enough for one row.
     asked = (
         later.groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("line", "lines", "first")).alias("windows"))
+        .agg(F.collect_set(F.struct("piece", "pieces", "first")).alias("runs"))
         .join(
             later.groupBy("first.doc_id", "first.version").agg(
-                F.collect_set(F.struct("first.line", "lines")).alias("wanted")
+                F.collect_set(F.struct("first.piece", "pieces")).alias("wanted")
             ),
             ["doc_id", "version"],
             "full",
         )
     )
-    lines = scratch.keep(
-        texts.join(asked, ["doc_id", "version"]).mapInArrow(_line_texts, _LINES), "lines"
+    pieces = scratch.keep(
+        texts.join(asked, ["doc_id", "version"]).mapInArrow(_piece_texts, _PIECES), "pieces"
     )
-    originals = lines.where("first_id is null").select(
+    originals = pieces.where("first_id is null").select(
         F.col("doc_id").alias("first_id"),
         F.col("version").alias("first_version"),
-        F.col("line").alias("first_line"),
+        F.col("piece").alias("first_piece"),
         "content",
     )
-    # Equal copies are compared once, and only lines that differ are looked up
+    # Equal copies are compared once, and only pieces that differ are looked up
     # again: those whose hashes collide, if any.
-    compared = ["first_id", "first_version", "first_line", "content"]
-    copies = lines.where("first_id is not null")
+    compared = ["first_id", "first_version", "first_piece", "content"]
+    copies = pieces.where("first_id is not null")
     different = scratch.keep(
         copies.select(compared).distinct().join(originals, compared, "left_anti"), "different"
     )
-    return copies.join(different, compared, "left_anti").select("doc_id", "version", "line")
+    return copies.join(different, compared, "left_anti").select("doc_id", "version", "piece", "line")
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines``.
 
-    A passage is a run of two or more lines that aren't blank, however short, or
-    one line with ``LONG_LINE_WORDS``. All rows and columns stay; a text that consists of
+    A passage is a run of sentences with ``LEAST_WORDS`` words or more, or two or
+    more lines that aren't blank, however short. ``removed_lines`` counts the lines
+    that went or lost sentences. All rows and columns stay; a text that consists of
     repeated passages becomes empty. Null texts and rows without a ``doc_id``
     are left as they are. Repeated rows count as one document, and rows that
     share only the ``doc_id`` as several.
     """
     gone = (
-        repeated_lines(docs)
+        repeated_pieces(docs)
         .groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
-        .agg(F.collect_set("line").alias("__gone"))
+        .agg(F.collect_set("piece").alias("__gone"), F.size(F.collect_set("line")).alias("__lines"))
     )
     same = (docs["doc_id"] == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__version"))
-    shorter = F.pandas_udf(_without_lines, StringType())
+    shorter = F.pandas_udf(_without_pieces, StringType())
     joined = docs.join(gone, same, "left")
     return joined.select(
         *[
@@ -218,12 +279,12 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
             for c in docs.columns
             if c != "removed_lines"
         ],
-        F.when(F.col("__gone").isNull(), 0).otherwise(F.size("__gone")).cast("long").alias("removed_lines"),
+        F.coalesce("__lines", F.lit(0)).cast("long").alias("removed_lines"),
     )
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """All ``documents`` without the passages of lines that occurred before."""
+    """All ``documents`` without the passages that occurred before."""
     return without_repeated_chunks(read_table(spark, folder, "documents")).select(
         "doc_id", "removed_lines", "text"
     )

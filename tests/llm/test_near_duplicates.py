@@ -9,7 +9,7 @@ import xxhash
 
 from shoplake.llm import simhash
 from shoplake.llm.cover_tree import link_vectors
-from shoplake.llm.line_chunks import without_repeated_chunks
+from shoplake.llm.line_chunks import split_pieces, without_pieces, without_repeated_chunks
 from shoplake.llm.simhash import covering_masks, simhash_groups, text_fingerprint
 
 
@@ -124,6 +124,28 @@ def test_short_runs_of_lines_are_cut(spark):
     assert [found[i] for i in range(3, 7)] == [(t, 0) for t in texts[3:]]
 
 
+def test_passages_within_lines_are_cut(spark):
+    rng = random.Random(4)
+    sentence = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(9)) + "."
+    a, b, c, *hosts = [sentence() for _ in range(12)]
+    host = iter(hosts)
+    texts = [f"{next(host)} {a} {b}\n{c} {next(host)}" for _ in range(3)]
+    texts += [f"{next(host)} {a} {next(host)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed_lines) for r in without_repeated_chunks(docs).collect()}
+    assert found[0] == (texts[0], 0) and found[3] == (texts[3], 0)
+    assert [found[i] for i in (1, 2)] == [(f"{hosts[2 * i]}\n{hosts[2 * i + 1]}", 2) for i in (1, 2)]
+
+
+def test_pieces_leave_the_rest_as_it_was():
+    text = b"\n a b.  c! d \n\n\ne. \nf.g\r\n  \n"
+    assert split_pieces(text) == ([b" a b.", b"c!", b"d ", b"e.", b"f.g\r"], [1, 1, 1, 4, 5])
+    assert without_pieces(text, set()) == text
+    assert without_pieces(text, {1}) == b"\n a b. d \n\n\ne. \nf.g\r\n  \n"
+    assert without_pieces(text, {2, 3}) == b"\n a b.  c!\nf.g\r\n  \n"
+    assert without_pieces(b"a. b.\n\nc. ", {0, 1, 2}) == b""
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash_groups(docs).collect() == []
