@@ -5,7 +5,9 @@ strings are found by their form. Other long strings are judged by two character
 Markov models, one of random strings and one of ordinary identifiers: a string
 is a secret if the first explains its letter pairs much better. Both models are
 trained on labelled strings of the corpus itself: the values of the known forms
-are random, long words and identifiers are not.
+are random, long words and names built of words and numbers are not. How such
+names change between letters, digits and signs is learnt apart from their letters,
+as words are far more common; without any names, every change is as likely.
 
 Everything here is built from Spark's own functions and runs in the JVM.
 """
@@ -33,9 +35,12 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Strings that the models judge: long, and with a digit.
 JUDGED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
-IDENTIFIER = r"[A-Za-z_]{8,}"
-#: Documents, about, that ordinary identifiers are taken from.
-IDENTIFIER_DOCS = 20_000
+_PART = r"(?:[A-Za-z]++[0-9]{0,4}+|[0-9]{1,8}+)"
+#: Words, and names, dates and paths of words and numbers.
+IDENTIFIER = (
+    rf"(?<![A-Za-z0-9+/_=.-]){_PART}(?:[_/.-]{_PART}){{0,30}}+(?![A-Za-z0-9+/_=-])"
+)
+LEAST_IDENTIFIER = 8
 ALPHABET = string.ascii_letters + string.digits + "+/_=-."
 #: Weight of a letter's overall frequency against that after the letter before.
 BACKOFF_PAIRS = 20.0
@@ -69,44 +74,60 @@ def _spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colum
 
 
 def _pairs(strings: DataFrame) -> DataFrame:
-    """How often each letter pair occurs in column ``value``."""
+    """How often each letter pair occurs in column ``value``, in words and elsewhere."""
     return (
-        strings.select(
+        strings.groupBy("value")
+        .agg(F.count("*").alias("n"))
+        .select(
             F.explode(
                 F.transform(
                     F.sequence(F.lit(1), F.char_length("value") - 1),
                     lambda i: F.substring("value", i, F.lit(2)),
                 )
-            ).alias("pair")
+            ).alias("pair"),
+            (~F.col("value").rlike("^[A-Za-z]+$")).alias("mixed"),
+            "n",
         )
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"))
+        .groupBy("pair", "mixed")
+        .agg(F.sum("n").alias("n"))
     )
 
 
+def _shares(counts: list[float], overall: list[float]) -> list[float]:
+    """Share of each of ``counts``, drawn to the ``overall`` ones where they are few."""
+    every = sum(counts) + BACKOFF_PAIRS
+    return [(n + BACKOFF_PAIRS * o / sum(overall)) / every for n, o in zip(counts, overall)]
+
+
 def train_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
     """Log-likelihood ratio of every letter pair, the first letter's row first.
 
     Both tables have strings in column ``value``. Only counts of letter pairs
-    leave the executors, which number at most the alphabet's square.
+    leave the executors, which number at most twice the alphabet's square.
     """
+    groups = [range(52), range(52, 62), range(62, len(ALPHABET))]
+    group_of = [g for g, members in enumerate(groups) for _ in members]
     tables = []
     for strings in (random, ordinary):
         counts = [[0] * len(ALPHABET) for _ in ALPHABET]
+        changes = [[0] * len(groups) for _ in groups]
         usable = strings.where(F.col("value").rlike(r"^[A-Za-z0-9+/_=.-]{2,}$"))
-        for pair, n in _pairs(usable).collect():
-            counts[ALPHABET.index(pair[0])][ALPHABET.index(pair[1])] += n
-        seen = [1 + sum(column) for column in zip(*counts)]
-        overall = [n / sum(seen) for n in seen]
-        tables.append(
-            [
-                [(n + BACKOFF_PAIRS * o) / (sum(row) + BACKOFF_PAIRS) for n, o in zip(row, overall)]
-                for row in counts
-            ]
-        )
-    return [
-        math.log(a / b) for one, other in zip(*tables) for a, b in zip(one, other)
-    ]
+        for pair, mixed, n in _pairs(usable).collect():
+            a, b = map(ALPHABET.index, pair)
+            counts[a][b] += n
+            changes[group_of[a]][group_of[b]] += n * mixed
+        tables.append((counts, [1 + sum(column) for column in zip(*counts)], changes))
+    (counts, seen, _), (words, word_letters, changes) = tables
+    ratios = []
+    for a, row in enumerate(counts):
+        change = _shares(changes[group_of[a]], [1] * len(groups))
+        usual = [
+            change[g] * share
+            for g, m in enumerate(groups)
+            for share in _shares(words[a][m.start : m.stop], word_letters[m.start : m.stop])
+        ]
+        ratios += [math.log(x / y) for x, y in zip(_shares(row, seen), usual)]
+    return ratios
 
 
 def randomness(value: Column, ratios: Column) -> Column:
@@ -144,13 +165,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         ),
         "searched",
     )
-    share = min(1.0, IDENTIFIER_DOCS / max(searched.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    unknown = F.regexp_replace("text", f"{ASSIGN}|{ACCESS}|{HEX}", " ")
     ratios = train_ratios(
         searched.select(F.explode("spans.value").alias("value")).distinct(),
-        docs.where(drawn).select(
-            F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value")
-        ),
+        docs.select(
+            F.explode(F.regexp_extract_all(unknown, F.lit(IDENTIFIER), F.lit(0))).alias("value")
+        ).where((F.char_length("value") >= LEAST_IDENTIFIER) & ~F.col("value").rlike("^[0-9]+$")),
     )
     table = F.array(*map(F.lit, ratios))
     apart = lambda s: ~F.exists(

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 
@@ -72,6 +73,22 @@ def test_secrets(spark):
     assert not any(found[i].spans or found[i].more for i in (82, 83, 84))
 
 
+def test_names_with_numbers_are_no_secrets(spark):
+    rng = random.Random(12)
+    draw = lambda n: "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(n))
+    words = "monthly sales report meeting notes articles annual customer delivery overview".split()
+    prose = [" ".join(rng.choices(words, k=60)) for _ in range(100)]
+    # Made-up keys, for the model of random strings.
+    keys = [f"api_key = {draw(40)}" for _ in range(100)]
+    names = ["monthly_sales_report_2024_03", "2024-03-15_meeting_notes", "articles/2024/03/annual-report"]
+    secret = draw(39) + "7"
+    for known in ([], ["customer_overview_2023_11 2023-10-02_sales_notes notes/2022/12/delivery-report"] * 20):
+        texts = [*prose, *keys, *known, f"see {' and '.join(names)} or {secret}"]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        found = {r.doc_id: r.more for r in find_secrets(docs).collect()}
+        assert [texts[i][s.start : s.end] for i in found for s in found[i]] == [secret]
+
+
 def test_sketches_of_edited_texts(spark):
     rng = random.Random(9)
     text = lambda n: " ".join(str(rng.random()) for _ in range(n))
