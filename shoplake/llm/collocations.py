@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.scratch import Scratch
-from shoplake.llm.word_index import DEPTH, Phrases, words_before
+from shoplake.llm.word_index import DEPTH, Phrases, packed, unpacked, words_before
 from shoplake.sources.tables import read_table
 
 #: Occurrences that make a phrase a candidate.
@@ -40,7 +40,24 @@ RANKING_PARTS = 256
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(_MARKS + b"\t", b"\n" * len(_MARKS) + b" ")
 _GAP = re.compile(rb"[ \n]")
-_SHARDS = "shard long, lang string, n long, words array<string>, counts array<long>, before binary"
+_SHARDS = (
+    "shard long, lang string, n long, words array<string>, counts array<long>, size long, before binary"
+)
+#: Bits to number all words that one task reads.
+_TASK_BITS = 40
+
+
+_ARROW = pa.schema(
+    [
+        ("shard", pa.int64()),
+        ("lang", pa.string()),
+        ("n", pa.int64()),
+        ("words", pa.list_(pa.string())),
+        ("counts", pa.list_(pa.int64())),
+        ("size", pa.int64()),
+        ("before", pa.binary()),
+    ]
+)
 
 
 class _Words(dict):
@@ -78,20 +95,20 @@ class _Shard:
         counts = np.bincount(text, minlength=len(self.numbers) - 1)[1:]
         words = [word.decode("utf-8", "surrogatepass") for word in list(self.numbers)[2:]]
         if words:
-            yield shard, lang, int(counts.sum()), words, counts, words_before(text).tobytes()
+            yield shard, lang, int(counts.sum()), words, counts, len(text), packed(words_before(text))
 
 
 def _index(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
+    """Shards, numbered so that ``shard`` plus a word's or phrase's number in it is unique."""
     open_shards: dict[str, _Shard] = {}
-    made = TaskContext.get().partitionId() << 32
+    following = TaskContext.get().partitionId() << _TASK_BITS
 
     def close(lang: str) -> Iterator[pa.RecordBatch]:
-        nonlocal made
-        for row in open_shards.pop(lang).rows(made, lang):
-            made += 1
-            kinds = (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary())
-            columns = [pa.array([value], kind) for value, kind in zip(row, kinds)]
-            yield pa.record_batch(columns, ["shard", "lang", "n", "words", "counts", "before"])
+        nonlocal following
+        shard = open_shards.pop(lang)
+        for row in shard.rows(following, lang):
+            yield pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _ARROW)], schema=_ARROW)
+        following += shard.size + 1
 
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -106,10 +123,10 @@ def _index(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.R
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases of two frequent words in every shard, and where their intervals begin."""
     for batch in batches:
-        for shard, before, known in zip(batch["shard"], batch["before"], batch["known"]):
-            single = Phrases.of_one_word(np.frombuffer(before.as_py(), np.int32))
+        for shard, size, before, known in zip(*map(batch.column, ("shard", "size", "before", "known"))):
+            single = Phrases.of_one_word(unpacked(before.as_py(), size.as_py()))
             ids = np.zeros(single.first[-1] + 1, np.int64)
-            ids[known.values.field("word").to_numpy()] = known.values.field("id").to_numpy()
+            ids[known.values.field("number").to_numpy()] = known.values.field("id").to_numpy()
             words = ids[single.first]
             extends = single.extends(words[single.starts] > 0)
             double = single.longer()
@@ -122,15 +139,15 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words[double.following[at]],
                 double.count[found],
             ]
-            yield pa.record_batch([pa.array(c) for c in columns], ["shard", "phrase", "first", "second", "n"])
+            yield pa.record_batch([pa.array(c) for c in columns], ["shard", "number", "first", "second", "n"])
 
 
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Phrases of three words and more in which all pairs are frequent."""
     for batch in batches:
-        for before, known in zip(batch["before"], batch["known"]):
-            phrases = Phrases.of_one_word(np.frombuffer(before.as_py(), np.int32)).longer()
-            place = known.values.field("phrase").to_numpy()
+        for size, before, known in zip(*map(batch.column, ("size", "before", "known"))):
+            phrases = Phrases.of_one_word(unpacked(before.as_py(), size.as_py())).longer()
+            place = known.values.field("number").to_numpy()
             kept = np.zeros(len(phrases.starts), bool)
             kept[place] = True
             pair = np.zeros((2, len(phrases.starts)), np.int64)
@@ -151,8 +168,20 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _frequent(counts: DataFrame, *key: str) -> DataFrame:
-    return counts.groupBy(*key).agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+def _frequent(in_shards: DataFrame, *key: str) -> DataFrame:
+    """Rows of what is frequent in all shards together, with the ``total``.
+
+    Each ``key`` has at most a row for every shard. All its rows get the same ``id``;
+    the one with ``leads`` stands for the rest.
+    """
+    same = Window.partitionBy(*key)
+    own = F.col("shard") + F.col("number")
+    return (
+        in_shards.withColumns({"total": F.sum("n").over(same), "id": F.min(own).over(same)})
+        .where(F.col("total") >= LEAST_COUNT)
+        .withColumn("leads", F.col("id") == own)
+        .drop("n")
+    )
 
 
 def frequent_phrases(
@@ -170,39 +199,32 @@ def frequent_phrases(
     shards = scratch.keep(texts.mapInArrow(lambda b: _index(b, shard_words), _SHARDS), "shards")
     languages = scratch.keep(shards.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
 
-    in_shards = shards.select(
-        "shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry")
-    ).select(
-        "shard", "lang", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"),
-        (F.col("place") + 1).alias("number"),
-    )
-    words = _frequent(in_shards, "lang", "word").withColumn("id", F.monotonically_increasing_id() + 1)
-    words = scratch.keep(words, "words")
-
     def with_known(found: DataFrame, *columns: str) -> DataFrame:
-        known = found.groupBy("shard").agg(F.collect_list(F.struct(*columns)).alias("known"))
-        return shards.select("shard", "before").join(known, "shard")
-
-    found = in_shards.join(words.select("lang", "word", "id"), ["lang", "word"])
-    found = found.select("shard", F.col("number").alias("word"), "id")
-    pairs = scratch.keep(
-        with_known(found, "word", "id").mapInArrow(
-            _pairs, "shard long, phrase int, first long, second long, n long"
-        ),
-        "pairs",
+        known = found.groupBy("shard").agg(F.collect_list(F.struct("number", *columns)).alias("known"))
+        return shards.select("shard", "size", "before").join(known, "shard")
+
+    entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
+    in_shards = entries.select(
+        "shard", "lang", (F.col("place") + 1).alias("number"),
+        F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"),
+    )
+    words = scratch.keep(_frequent(in_shards, "lang", "word"), "words")
+    pairs = with_known(words, "id").mapInArrow(
+        _pairs, "shard long, number int, first long, second long, n long"
     )
-    frequent_pairs = scratch.keep(_frequent(pairs, "first", "second"), "frequent-pairs")
-    found = pairs.drop("n").join(frequent_pairs.drop("n"), ["first", "second"])
-    longer = with_known(found, "phrase", "first", "second").mapInArrow(_longer, "ids array<long>, n long")
+    pairs = scratch.keep(_frequent(pairs, "first", "second"), "pairs")
+    longer = with_known(pairs, "first", "second").mapInArrow(_longer, "ids array<long>, n long")
+    longer = longer.groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
     phrases = (
-        words.select(F.array("id").alias("ids"), "n")
-        .unionByName(frequent_pairs.select(F.array("first", "second").alias("ids"), "n"))
-        .unionByName(_frequent(longer, "ids"))
+        words.where("leads").select(F.array("id").alias("ids"), F.col("total").alias("n"))
+        .unionByName(pairs.where("leads").select(F.array("first", "second").alias("ids"), F.col("total").alias("n")))
+        .unionByName(longer)
     )
     phrases = scratch.keep(phrases, "phrases")
-    for table in ("shards", "pairs", "frequent-pairs"):
+    words = scratch.keep(words.where("leads").select("id", "lang", "word"), "frequent-words")
+    for table in ("shards", "words", "pairs"):
         scratch.drop(table)
-    return languages, words.select("id", "lang", "word"), phrases
+    return languages, words, phrases
 
 
 def _exact(number: str | Column) -> Column:

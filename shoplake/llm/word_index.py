@@ -10,6 +10,7 @@ those words tell. Word 0 stands between pieces and belongs to no phrase.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 #: Words of the longest phrases that an index can tell apart.
 DEPTH = 4
@@ -34,6 +35,18 @@ def words_before(text: np.ndarray) -> np.ndarray:
     return text[order - 1]
 
 
+def packed(before: np.ndarray) -> bytes:
+    """An index in few bytes: neighbours in it are often the same word."""
+    planes = before.astype(np.int32).view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(content: bytes, words: int) -> np.ndarray:
+    """The index of ``words`` words and marks that :func:`packed` gave."""
+    planes = pa.decompress(content, 4 * words, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 class Phrases:
     """The intervals of all phrases of some length in one index.
 
