@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.merkle_manifest import numbered
 from shoplake.llm.scratch import Scratch
 from shoplake.llm.word_index import DEPTH, Phrases, packed, unpacked, words_before
 from shoplake.sources.tables import read_table
@@ -43,8 +44,12 @@ _GAP = re.compile(rb"[ \n]")
 _SHARDS = (
     "shard long, lang string, n long, words array<string>, counts array<long>, size long, before binary"
 )
-#: Bits to number all words that one task reads.
-_TASK_BITS = 40
+#: Bits of a number within a shard, and of a shard's number within its task. A phrase in
+#: a shard is named by one long, ``own``, since the pairs of all shards are sorted by Spark.
+_NUMBER_BITS = 31
+_TASK_SHARD_BITS = 12
+#: Bits of a frequent word's id, so that one long holds two of them.
+_WORD_BITS = 31
 
 
 _ARROW = pa.schema(
@@ -101,14 +106,14 @@ class _Shard:
 def _index(batches: Iterator[pa.RecordBatch], shard_words: int) -> Iterator[pa.RecordBatch]:
     """Shards, numbered so that ``shard`` plus a word's or phrase's number in it is unique."""
     open_shards: dict[str, _Shard] = {}
-    following = TaskContext.get().partitionId() << _TASK_BITS
+    following = TaskContext.get().partitionId() << _TASK_SHARD_BITS + _NUMBER_BITS
 
     def close(lang: str) -> Iterator[pa.RecordBatch]:
         nonlocal following
         shard = open_shards.pop(lang)
         for row in shard.rows(following, lang):
             yield pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _ARROW)], schema=_ARROW)
-        following += shard.size + 1
+        following += 1 << _NUMBER_BITS
 
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -132,14 +137,9 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             double = single.longer()
             found = np.flatnonzero(extends[double.starts])
             at = double.starts[found]
-            columns = [
-                np.full(len(at), shard.as_py(), np.int64),
-                found.astype(np.int32),
-                words[at],
-                words[double.following[at]],
-                double.count[found],
-            ]
-            yield pa.record_batch([pa.array(c) for c in columns], ["shard", "number", "first", "second", "n"])
+            pair = words[at] << _WORD_BITS | words[double.following[at]]
+            columns = [shard.as_py() + found, pair, double.count[found]]
+            yield pa.record_batch([pa.array(c) for c in columns], ["own", "pair", "n"])
 
 
 def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,22 +150,25 @@ def _longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = known.values.field("number").to_numpy()
             kept = np.zeros(len(phrases.starts), bool)
             kept[place] = True
-            pair = np.zeros((2, len(phrases.starts)), np.int64)
-            pair[:, place] = [known.values.field(c).to_numpy() for c in ("first", "second")]
-            first, second = pair[:, phrases.number]
+            pairs = np.zeros(len(phrases.starts), np.int64)
+            pairs[place] = known.values.field("pair").to_numpy()
+            pair = pairs[phrases.number]
             for length in range(3, DEPTH + 1):
                 extends, phrases = phrases.extends(kept), phrases.longer()
                 kept = extends[phrases.starts]
                 at = phrases.starts[kept]
-                ids = []
-                for _ in range(length - 1):
-                    ids.append(first[at])
-                    last, at = second[at], phrases.following[at]
-                ids = np.stack([*ids, last], axis=1)
-                ends = np.arange(0, ids.size + 1, length, np.int32)
-                yield pa.record_batch(
-                    [pa.ListArray.from_arrays(ends, ids.ravel()), pa.array(phrases.count[kept])], ["ids", "n"]
-                )
+                # The last word or the last two, after the first two.
+                rest = phrases.following[phrases.following[at]] if length == DEPTH else phrases.following[at]
+                tail = pair[rest] if length == DEPTH else pair[rest] & (1 << _WORD_BITS) - 1
+                columns = [pair[at], tail, phrases.count[kept]]
+                yield pa.record_batch([pa.array(c) for c in columns], ["pair", "tail", "n"])
+
+
+def _ids(*pairs: Column) -> Column:
+    """The ids of all words in ``pairs``, which hold two each or one."""
+    last = F.lit((1 << _WORD_BITS) - 1)
+    halves = [half for pair in pairs for half in (F.shiftright(pair, _WORD_BITS), pair.bitwiseAND(last))]
+    return F.filter(F.array(*halves), lambda word: word > 0)
 
 
 def _frequent(in_shards: DataFrame, *key: str) -> DataFrame:
@@ -175,11 +178,10 @@ def _frequent(in_shards: DataFrame, *key: str) -> DataFrame:
     the one with ``leads`` stands for the rest.
     """
     same = Window.partitionBy(*key)
-    own = F.col("shard") + F.col("number")
     return (
-        in_shards.withColumns({"total": F.sum("n").over(same), "id": F.min(own).over(same)})
+        in_shards.withColumns({"total": F.sum("n").over(same), "id": F.min("own").over(same)})
         .where(F.col("total") >= LEAST_COUNT)
-        .withColumn("leads", F.col("id") == own)
+        .withColumn("leads", F.col("id") == F.col("own"))
         .drop("n")
     )
 
@@ -200,31 +202,38 @@ def frequent_phrases(
     languages = scratch.keep(shards.groupBy("lang").agg(F.sum("n").alias("n")), "languages")
 
     def with_known(found: DataFrame, *columns: str) -> DataFrame:
-        known = found.groupBy("shard").agg(F.collect_list(F.struct("number", *columns)).alias("known"))
+        number = F.col("own").bitwiseAND(F.lit((1 << _NUMBER_BITS) - 1)).cast("int").alias("number")
+        known = found.groupBy((F.col("own") - number).alias("shard")).agg(
+            F.collect_list(F.struct(number, *columns)).alias("known")
+        )
         return shards.select("shard", "size", "before").join(known, "shard")
 
     entries = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
     in_shards = entries.select(
-        "shard", "lang", (F.col("place") + 1).alias("number"),
+        (F.col("shard") + F.col("place") + 1).alias("own"), "lang",
         F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"),
     )
     words = scratch.keep(_frequent(in_shards, "lang", "word"), "words")
-    pairs = with_known(words, "id").mapInArrow(
-        _pairs, "shard long, number int, first long, second long, n long"
-    )
-    pairs = scratch.keep(_frequent(pairs, "first", "second"), "pairs")
-    longer = with_known(pairs, "first", "second").mapInArrow(_longer, "ids array<long>, n long")
-    longer = longer.groupBy("ids").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    # Small numbers make short rows, and the phrases of all shards are many.
+    leading = words.where("leads").select(F.col("id").alias("_own"), "lang", "word", "total")
+    leading = numbered(leading, ["_own"], scratch, "numbered").withColumn("id", F.col("place") + 1)
+    leading = scratch.keep(leading.drop("place"), "frequent-words")
+    if leading.count() >> _WORD_BITS:
+        raise OverflowError("more frequent words than ids")
+    words = words.select("own", F.col("id").alias("_own")).join(leading.select("_own", "id"), "_own")
+    pairs = with_known(words, "id").mapInArrow(_pairs, "own long, pair long, n long")
+    pairs = scratch.keep(_frequent(pairs, "pair"), "pairs")
+    longer = with_known(pairs, "pair").mapInArrow(_longer, "pair long, tail long, n long")
+    longer = longer.groupBy("pair", "tail").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
     phrases = (
-        words.where("leads").select(F.array("id").alias("ids"), F.col("total").alias("n"))
-        .unionByName(pairs.where("leads").select(F.array("first", "second").alias("ids"), F.col("total").alias("n")))
-        .unionByName(longer)
+        leading.select(F.array("id").alias("ids"), F.col("total").alias("n"))
+        .unionByName(pairs.where("leads").select(_ids(F.col("pair")).alias("ids"), F.col("total").alias("n")))
+        .unionByName(longer.select(_ids(F.col("pair"), F.col("tail")).alias("ids"), "n"))
     )
     phrases = scratch.keep(phrases, "phrases")
-    words = scratch.keep(words.where("leads").select("id", "lang", "word"), "frequent-words")
-    for table in ("shards", "words", "pairs"):
+    for table in ("shards", "words", "numbered", "pairs"):
         scratch.drop(table)
-    return languages, words, phrases
+    return languages, leading.select("id", "lang", "word"), phrases
 
 
 def _exact(number: str | Column) -> Column:
