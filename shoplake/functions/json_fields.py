@@ -88,3 +88,16 @@ def as_string(value: Column, kind_col: Column) -> Column:
 def key_count(doc: Column) -> Column:
     """Number of distinct keys of a JSON object (repeated keys count once)."""
     return F.size(F.try_variant_get(doc, "$", "map<string,variant>"))
+
+
+def json_type(kind_col: Column) -> Column:
+    """The name JSON gives a value's type: ``string``, ``number``, ``boolean``,
+    ``null``, ``object`` or ``array``."""
+    return (
+        F.when(is_string(kind_col), "string")
+        .when(is_number(kind_col), "number")
+        .when(is_boolean(kind_col), "boolean")
+        .when(kind_col == "VOID", "null")
+        .when(kind_col.startswith("OBJECT"), "object")
+        .when(kind_col.startswith("ARRAY"), "array")
+    )

@@ -41,6 +41,12 @@ def flag_lines(
             .withColumn("is_out_of_order", F.coalesce("_ooo", F.lit(False)))
             .drop("_ooo")
         )
+    return judge_lines(df)
+
+
+def judge_lines(df: DataFrame) -> DataFrame:
+    """Add scores, ``is_invalid`` and ``reasons`` to row-checked lines that have
+    ``is_duplicate``."""
     flags = {
         "malformed_json": F.col("malformed"),
         "missing_fields": F.col("required_violation") > 0,

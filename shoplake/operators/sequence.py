@@ -2,12 +2,11 @@
 
 Repeated event ids
     A line repeats an id when an earlier line in log order carries the same
-    string id. The first line of each id is found with one grouped ``min``,
-    which Spark combines map-side, so an id carried by a third of all lines
-    costs one partial-aggregate row per task, not one giant group. The ids
-    carried more than once are then joined back to the lines; a hot id on the
-    line side is split by adaptive skew-join handling, and lines without an
-    id never enter the join.
+    string id. Ids are counted first, which Spark combines map-side, so an id
+    carried by a third of all lines costs one row per task, not one giant group.
+    Only among the few ids carried more than once is the first line sought, with
+    a grouped ``min``, and joined back to the others; a hot id on the line side
+    is split by adaptive skew-join handling.
 
 Disorder within a file
     A timed line is out of order when its time is earlier than that of the
@@ -41,13 +40,10 @@ def repeated_ids(checked: DataFrame, per_file: bool = False) -> DataFrame:
     ids = checked.filter(F.col("event_id").isNotNull()).select(
         "event_id", "source_file", "line_no", "landed_at", log_position().alias("pos")
     )
-    firsts = (
-        ids.groupBy(*scope, "event_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first"))
-        .filter(F.col("n") > 1)
-        .drop("n")
-    )
-    joined = ids.join(firsts, [*scope, "event_id"])
+    key = [*scope, "event_id"]
+    carried_again = ids.groupBy(*key).count().filter("count > 1").select(*key)
+    ids = ids.join(carried_again, key, "left_semi")
+    joined = ids.join(ids.groupBy(*key).agg(F.min("pos").alias("first")), key)
     return joined.filter(F.col("pos") != F.col("first")).select(
         "source_file",
         "line_no",

@@ -43,7 +43,7 @@ from shoplake.plans.staging import stage
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
 from shoplake.sources.event_log import landed_lines, log_order, log_position
-from shoplake.sources.text_files import scan_landed_lines
+from shoplake.sources.text_files import scan_lines
 
 
 # ---------------------------------------------------------------- building blocks
@@ -110,13 +110,16 @@ def flagged_lines(
     work: str | None = None,
     *,
     disorder: bool = False,
+    raw: bool = False,
 ) -> DataFrame:
     """Line verdicts of the landed log, with the row checks staged in
     ``work`` (a fresh run folder when not given).
 
-    Only with ``disorder`` are lines compared with the one before."""
+    Only with ``disorder`` are lines compared with the one before, and only with
+    ``raw`` is their text, most of a line, staged too."""
     work = work or run_folder(spark, "audit")
-    checked = stage(checked_lines(spark, folder), f"{work}/row_checks")
+    checked = checked_lines(spark, folder)
+    checked = stage(checked if raw else checked.drop("raw"), f"{work}/row_checks")
     return audit_lines(checked) if disorder else flag_lines(checked, repeated_ids(checked))
 
 
@@ -238,21 +241,24 @@ def duplicate_event_ids(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_ids(checked)
 
 
+def line_times(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """``source_file``, ``line_no`` and ``event_time`` of all timed lines, staged.
+
+    The filter follows the staging: before it, Spark would parse each line again
+    for the filter alone."""
+    times = field_checked_lines(spark, folder).select("source_file", "line_no", "event_time")
+    return stage(times, f"{work}/times").filter(F.col("event_time").isNotNull())
+
+
 def out_of_order_lines(
     spark: SparkSession, folder: str, bucket_lines: int = DEFAULT_BUCKET_LINES
 ) -> DataFrame:
     """Timed lines earlier than the previous timed line of their file.
 
-    The line times are staged once, so both sides of the bucketed
-    comparison read them instead of parsing every line twice.
+    Both sides of the bucketed comparison read the staged times.
     """
     work = run_folder(spark, "disorder")
-    timed = stage(
-        field_checked_lines(spark, folder)
-        .filter(F.col("event_time").isNotNull())
-        .select("source_file", "line_no", "event_time"),
-        f"{work}/timed",
-    )
+    timed = line_times(spark, folder, work)
     return out_of_order(timed, bucket_lines=bucket_lines)
 
 
@@ -316,14 +322,17 @@ def validate_path(
 ) -> DataFrame:
     """Validate a text file, or all files of a folder, in one call.
 
-    Files count as landed when they were last changed. A missing path is an
-    error. Writes and returns what :func:`validate_log` does, into a new run
-    folder unless ``output`` is given.
+    Files are taken in order of their path, whenever they were written, and read
+    with those of all subfolders, but for names that start with ``_``. A missing
+    path is an error. Writes and returns what :func:`validate_log` does, into a new
+    run folder unless ``output`` is given: beside the returned counters also the
+    counts per event type and the first ten problems.
     """
     prepare_session(spark)
+    unlanded = F.lit(None).cast("timestamp").alias("landed_at")
     return validate_log(
         spark,
-        scan_landed_lines(spark, path),
+        scan_lines(spark, path).select("*", unlanded),
         catalog,
         event_types,
         output or run_folder(spark, "validation"),
@@ -374,7 +383,8 @@ def typed_clean_events(
 def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid landed lines, untouched, with the rules each one broke."""
     work = run_folder(spark, "quarantine")
-    return stage(quarantined(flagged_lines(spark, folder, work)), f"{work}/quarantine")
+    flagged = flagged_lines(spark, folder, work, raw=True)
+    return stage(quarantined(flagged), f"{work}/quarantine")
 
 
 # ---------------------------------------------------------------- reports
@@ -586,7 +596,7 @@ def landing_gaps(
     files = stage(
         lines_of(spark, folder)
         .groupBy("source_file")
-        .agg(F.min("landed_at").alias("landed_at"))
+        .agg(F.max("landed_at").alias("landed_at"))
         .withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1)),
         f"{run_folder(spark, 'landing-gaps')}/files",
     )
@@ -607,12 +617,7 @@ def landing_gaps(
 def late_event_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per event day, timed lines and how many of them are out of order."""
     work = run_folder(spark, "late-share")
-    timed = stage(
-        field_checked_lines(spark, folder)
-        .filter(F.col("event_time").isNotNull())
-        .select("source_file", "line_no", "event_time"),
-        f"{work}/timed",
-    )
+    timed = line_times(spark, folder, work)
     late = out_of_order(timed).select(
         "source_file", "line_no", F.lit(True).alias("late")
     )
@@ -659,7 +664,7 @@ def daily_product_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 LANDING_GAPS_SQL = """
 WITH files AS (
-    SELECT source_file, MIN(landed_at) AS landed_at,
+    SELECT source_file, MAX(landed_at) AS landed_at,
            regexp_extract(source_file, '^(.*)/[^/]*$', 1) AS folder
     FROM event_log
     WHERE NOT starts_with(regexp_extract(source_file, '([^/]*)$', 1), '_')
