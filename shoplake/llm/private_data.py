@@ -5,7 +5,7 @@ are searched for directly. They are the seeds of a bootstrap: the words around
 them become patterns, Spark scores the graph of patterns and the values they
 surround, and values that reliable patterns surround are personal data of the
 same kind, whatever their form. Those values then count as evidence for further
-patterns in the next turn.
+patterns in the next turn, until a turn finds none.
 
 Only values with at least ``LEAST_DIGITS`` digits can be found that way, and
 only patterns with ``LEAST_SEEDS`` different known values among mostly known
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 import xxhash
@@ -31,7 +32,6 @@ LEAST_DIGITS = 4
 LEAST_SEEDS = 5
 #: Share of a trusted pattern's different values that are known.
 LEAST_TRUST = 0.7
-TURNS = 3
 #: Characters around a value that its patterns are taken from.
 CONTEXT_CHARS = 60
 
@@ -43,7 +43,9 @@ IP_END = re.compile(r"(?<=[0-9])(?:\.[0-9]+){3}")
 DIGITS = frozenset("0123456789")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-VALUE = re.compile(r"[^\s,;:=|<>\"'()]*[0-9][^\s,;:=|<>\"'()]*")
+_BREAK = r"\s,;:=|<>\"'()"
+# Only the start of a run of other characters is tried, so long runs take linear time.
+VALUE = re.compile(rf"(?<![^{_BREAK}])[^{_BREAK}0-9]*+[0-9][^{_BREAK}]*+")
 
 
 def _backwards(text: str, end: re.Pattern, start: frozenset) -> Iterator[tuple[int, int]]:
@@ -164,8 +166,8 @@ def trusted_patterns(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     seeds = mentions.where("kind is not null").groupBy("value").agg(F.min("kind").alias("kind"))
     seeds = scratch.keep_small(seeds.withColumn("score", F.lit(1.0)), "seeds")
     values = edges.groupBy("pattern").agg(F.count("*").alias("values"))
-    known, trusted = seeds, None
-    for turn in range(TURNS):
+    known, patterns = seeds, -1
+    for turn in count():
         trusted = scratch.keep_small(
             edges.join(known, "value")
             .groupBy("pattern", "kind")
@@ -177,6 +179,10 @@ def trusted_patterns(mentions: DataFrame, scratch: Scratch) -> DataFrame:
             .select("pattern", "kind", "trust"),
             f"trusted-{turn}",
         )
+        # Scores never fall, so patterns only join.
+        if trusted.count() == patterns:
+            return trusted
+        patterns = trusted.count()
         found = (
             edges.join(trusted, "pattern")
             .join(seeds.select("value"), "value", "left_anti")
@@ -185,7 +191,6 @@ def trusted_patterns(mentions: DataFrame, scratch: Scratch) -> DataFrame:
             .select("value", "best.kind", "best.score")
         )
         known = seeds.unionByName(found)
-    return trusted
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.expressions import count_kind, let, written_spans
+from shoplake.llm.expressions import count_below, count_kind, let, running, written_spans
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
@@ -56,15 +56,15 @@ def _spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colum
     def place(matches: Column) -> Column:
         lengths = F.transform(matches, F.char_length)
         gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-        total = lambda numbers, n: F.aggregate(
-            F.slice(numbers, F.lit(1), n), F.lit(0), lambda s, x: s + x
-        )
+        steps = F.zip_with(lengths, F.slice(gaps, F.lit(1), F.size(matches)), lambda m, gap: m + gap)
         return F.transform(
-            F.arrays_zip(lengths.alias("length"), values.alias("value")),
-            lambda m, i: F.struct(
-                (total(gaps, i + 1) + total(lengths, i)).alias("start"),
+            F.arrays_zip(
+                lengths.alias("length"), values.alias("value"), running(steps, lambda a, b: a + b).alias("end")
+            ),
+            lambda m: F.struct(
+                (m["end"] - m["length"]).alias("start"),
                 F.lit(kind).alias("kind"),
-                (total(gaps, i + 1) + total(lengths, i + 1)).alias("end"),
+                m["end"].alias("end"),
                 m["value"].alias("value"),
             ),
         )
@@ -73,22 +73,43 @@ def _spans(text: Column, pattern: str, kind: int, value_group: int = 0) -> Colum
     return F.when(text.rlike(pattern), let(whole, place)).otherwise(empty)
 
 
+def _apart(judged: Column, spans: Column) -> Column:
+    """Those of ``judged`` that overlap none of ``spans``."""
+
+    def among(ordered: Column) -> Column:
+        starts = F.transform(ordered, lambda s: s["start"])
+        reached = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        return let(starts, lambda starts: let(reached, lambda reached: F.filter(
+            judged,
+            lambda s: F.coalesce(
+                F.get(reached, count_below(starts, s["end"]) - 1) <= s["start"], F.lit(True)
+            ),
+        )))
+
+    none = (F.size(judged) == 0) | (F.size(spans) == 0)
+    return F.when(none, judged).otherwise(let(F.array_sort(spans), among))
+
+
 def _pairs(strings: DataFrame) -> DataFrame:
     """How often each letter pair occurs in column ``value``, in words and elsewhere."""
+
+    def pairs(string: Column) -> Column:
+        letters, following = string["letters"], F.size(string["letters"]) - 1
+        return F.zip_with(
+            F.slice(letters, F.lit(1), following),
+            F.slice(letters, F.lit(2), following),
+            lambda a, b: F.struct(F.concat(a, b).alias("pair"), string["mixed"].alias("mixed")),
+        )
+
+    # All that a pair needs is in its own row, which would else carry the whole string.
+    string = F.struct(
+        F.split("value", "").alias("letters"), (~F.col("value").rlike("^[A-Za-z]+$")).alias("mixed")
+    )
     return (
         strings.groupBy("value")
         .agg(F.count("*").alias("n"))
-        .select(
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(1), F.char_length("value") - 1),
-                    lambda i: F.substring("value", i, F.lit(2)),
-                )
-            ).alias("pair"),
-            (~F.col("value").rlike("^[A-Za-z]+$")).alias("mixed"),
-            "n",
-        )
-        .groupBy("pair", "mixed")
+        .select("n", F.explode(let(string, pairs)).alias("found"))
+        .groupBy("found.pair", "found.mixed")
         .agg(F.sum("n").alias("n"))
     )
 
@@ -132,13 +153,13 @@ def train_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
 
 def randomness(value: Column, ratios: Column) -> Column:
     """Mean log-likelihood ratio of the letter pairs in ``value``."""
-    place = lambda i: F.position(F.substring(value, i, F.lit(1)), F.lit(ALPHABET)) - 1
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.char_length(value) - 1),
+    places = F.transform(F.split(value, ""), lambda letter: F.position(letter, F.lit(ALPHABET)) - 1)
+    total = lambda places: F.aggregate(
+        F.sequence(F.lit(1), F.size(places) - 1),
         F.lit(0.0),
-        lambda s, i: s + F.get(ratios, place(i) * len(ALPHABET) + place(i + 1)),
+        lambda s, i: s + F.get(ratios, F.get(places, i - 1) * len(ALPHABET) + F.get(places, i)),
     )
-    return total / (F.char_length(value) - 1)
+    return let(places, total) / (F.char_length(value) - 1)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -173,16 +194,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         ).where((F.char_length("value") >= LEAST_IDENTIFIER) & ~F.col("value").rlike("^[0-9]+$")),
     )
     table = F.array(*map(F.lit, ratios))
-    apart = lambda s: ~F.exists(
-        "spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])
-    )
-    return searched.select(
-        "doc_id",
-        "spans",
-        F.filter(
-            "judged", lambda s: apart(s) & (randomness(s["value"], table) >= LEAST_RATIO)
-        ).alias("more"),
+    random = F.filter(
+        _apart(F.col("judged"), F.col("spans")),
+        lambda s: randomness(s["value"], table) >= LEAST_RATIO,
     )
+    return searched.select("doc_id", "spans", random.alias("more"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,13 @@ import hashlib
 import random
 import re
 import string
+import time
+from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from shoplake.llm.expressions import count_below, running
 from shoplake.llm.mixing import mix_sources
 from shoplake.llm.private_data import KINDS, base_spans, find_private_data, luhn
 from shoplake.llm.secrets import find_secrets
@@ -149,3 +153,42 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum(right) >= 195 and not found[700] and not found[701]
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert not any(r.rejected for r in toxic_texts(docs, nothing).collect())
+
+
+def test_running_totals_and_bisection(spark):
+    rng = random.Random(13)
+    lists = [[rng.randrange(100) for _ in range(n)] for n in (0, 1, 63, 64, 65, 200, 5000)]
+    df = spark.createDataFrame([(x,) for x in lists], "x array<int>")
+    found = df.select(
+        "x",
+        running(F.col("x"), lambda a, b: a + b).alias("sums"),
+        running(F.col("x"), F.greatest).alias("most"),
+        count_below(F.array_sort("x"), F.lit(37)).alias("below"),
+    ).collect()
+    for r in found:
+        assert r.sums == list(accumulate(r.x)) and r.most == list(accumulate(r.x, max))
+        assert r.below == sum(v < 37 for v in r.x)
+
+
+def test_very_long_texts(spark):
+    """Made-up keys, and texts of one long run; each is searched in linear time."""
+    rng = random.Random(14)
+    draw = lambda n: "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(n))
+    keys = [draw(31) + "7" for _ in range(20_000)]
+    texts = ["漢" * 1_000_000, "x" * 1_000_000 + "1", " ".join(keys), " ".join(f"token={k}" for k in keys)]
+    texts += [f"api_key = {draw(40)}" for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.monotonic()
+    found = {r.doc_id: r for r in find_secrets(docs).collect()}
+    assert [len(found[i].spans) for i in range(4)] == [0, 0, 0, 20_000]
+    assert not found[0].more and not found[3].more
+    assert len(found[2].more) >= 0.99 * len(keys)
+    assert all(texts[3][s.start : s.end] == f"token={k}" for s, k in zip(found[3].spans, keys))
+    assert [len(r.spans) for r in find_private_data(docs.where("doc_id < 2")).collect()] == [0, 0]
+    assert time.monotonic() - began < 120
+
+
+def test_empty_corpus(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, kind int, value string")
+    assert find_secrets(docs).isEmpty() and find_private_data(docs).isEmpty()
+    assert fingerprints_with_edits(docs).isEmpty() and mix_sources(docs).isEmpty()
