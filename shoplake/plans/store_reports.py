@@ -13,7 +13,7 @@ from shoplake.functions.lookup import dimension
 from shoplake.operators import store as S
 from shoplake.operators.sessions import session_summary
 from shoplake.plans.staging import stage
-from shoplake.plans.versions import version_numbers
+from shoplake.plans.versions import finished_versions, version_numbers
 from shoplake.session import prepare_session, run_folder
 from shoplake.sources import tables
 
@@ -60,21 +60,36 @@ def store_conflicting_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_latest(updates: DataFrame, target: str) -> DataFrame:
-    """Merge ``updates`` into the current-state table at ``target``.
+    """Merge ``updates`` into the current-state table at ``target`` and return it.
 
-    The table keeps one row per event id, the latest received version. Each
-    merge writes a new numbered version folder (``target/v=N``) and returns
-    it; readers of an earlier version are never disturbed, and merging the
-    same rows again yields the same content.
+    The table keeps one row per event id, the latest received version. A merge
+    writes only its own rows, as a new numbered folder (``target/v=N``) that counts
+    once it is finished; readers put the folders together. Merging the same rows
+    again changes nothing. One merge or compaction runs at a time.
     """
     spark = updates.sparkSession
-    current, following = version_numbers(spark, target)
-    merged = updates.select(*S.STORE_COLUMNS)
-    if current:
-        merged = spark.read.parquet(f"{target}/v={current}").unionByName(merged)
-    new_version = f"{target}/v={following}"
-    S.latest_per_id(merged).write.mode("errorifexists").parquet(new_version)
-    return spark.read.parquet(new_version)
+    _, following = finished_versions(spark, target)
+    own = S.latest_per_id(updates.select(*S.STORE_COLUMNS))
+    own.write.mode("errorifexists").parquet(f"{target}/v={following}")
+    return merged_events(spark, target)
+
+
+def merged_events(spark: SparkSession, target: str) -> DataFrame:
+    """The current-state table at ``target``, from its last compaction on."""
+    merges, _ = finished_versions(spark, target)
+    whole, _ = version_numbers(spark, f"{target}/whole")
+    folders = [f"{target}/v={v}" for v in merges if v >= whole]
+    rows = spark.read.parquet(*folders)
+    return rows if len(folders) == 1 else S.latest_per_id(rows)
+
+
+def compact_merges(spark: SparkSession, target: str) -> DataFrame:
+    """Write the merged table as one folder, so that readers need no earlier one."""
+    _, following = finished_versions(spark, target)
+    merged_events(spark, target).write.mode("errorifexists").parquet(f"{target}/v={following}")
+    # Only now may readers pass over the earlier folders.
+    spark.range(1).write.mode("errorifexists").parquet(f"{target}/whole/v={following}")
+    return merged_events(spark, target)
 
 
 def store_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:

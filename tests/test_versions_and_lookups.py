@@ -8,10 +8,10 @@ import os
 import pytest
 
 from shoplake.functions.lookup import dimension
-from shoplake.operators.store import STORE_COLUMNS
+from shoplake.operators.store import STORE_COLUMNS, latest_per_id
 from shoplake.operators.synth import indexed
 from shoplake.plans.raw_zone import compact_lines, read_compacted
-from shoplake.plans.store_reports import daily_funnel, upsert_latest
+from shoplake.plans.store_reports import compact_merges, daily_funnel, merged_events, upsert_latest
 from shoplake.sources import tables
 
 
@@ -41,6 +41,21 @@ def test_merge_after_a_killed_merge(spark, small_dir, tmp_path):
     assert sorted(map(str, upsert_latest(events, target).collect())) == first
 
 
+def test_merges_write_only_their_own_rows(spark, odd_dir, tmp_path):
+    events = tables.shop_events(spark, odd_dir)
+    target = str(tmp_path / "current")
+    texts = lambda df: sorted(map(str, df.collect()))
+    parts = [events.where(f"pmod(hash(received_at), 3) = {k}") for k in range(3)]
+    for k in (2, 0, 1):
+        merged = upsert_latest(parts[k], target)
+    assert texts(merged) == texts(latest_per_id(events))
+    assert spark.read.parquet(f"{target}/v=3").count() == parts[1].select("event_id").distinct().count()
+    assert texts(compact_merges(spark, target)) == texts(merged)
+    # Earlier folders are not needed any more, and later merges come on top.
+    assert all("/v=4/" in file for file in merged_events(spark, target).inputFiles())
+    assert texts(upsert_latest(parts[0], target)) == texts(merged)
+
+
 def test_compaction_keeps_every_line(spark, tmp_path):
     lines = spark.range(500).selectExpr("concat('f', id % 3) source_file", "id line_no", "'x' raw")
     store = str(tmp_path / "store")
