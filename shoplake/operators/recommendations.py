@@ -18,6 +18,8 @@ from shoplake.plans.staging import stage
 
 #: Products of one set that a task pairs with all others of the set at once.
 SLICE = 1000
+#: Sets that one task scores, where there are more than cores.
+TASK_SETS = 100_000
 
 
 def products_of_users(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -80,9 +82,14 @@ def recommendations(events: DataFrame, catalog: DataFrame, work: str, top: int =
         ),
         f"{work}/sets",
     )
+    # Once written, Spark knows its size and can plan for it.
+    likeness = stage(product_likeness(sets, work), f"{work}/likeness")
+    # The table of sets is small, and yet each gives a score to most of the catalog.
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, sets.count() // TASK_SETS)
     scores = (
-        sets.select("set_id", F.explode("products").alias("product_id"))
-        .join(product_likeness(sets, work), "product_id")
+        sets.repartition(tasks, "set_id")
+        .select("set_id", F.explode("products").alias("product_id"))
+        .join(likeness, "product_id")
         .groupBy("set_id", "other")
         .agg(
             F.round(F.sum("likeness"), 6).alias("score"),
