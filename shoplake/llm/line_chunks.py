@@ -1,11 +1,17 @@
 """Removing passages that a corpus repeats.
 
 Texts are split into pieces at line ends, and within lines at sentence ends, so
-that a passage is also found where it was pasted into running text. A rolling
-hash runs over the pieces. Repeated are runs of sentences with ``LEAST_WORDS``
-words or more, and two or more lines of any length. Such runs depend on their own
-pieces only, so a passage is found wherever it was pasted. Of every passage the
-first occurrence stays, by ``doc_id`` and place; later ones go.
+that a passage is also found where it was pasted into running text. Content
+chooses where chunks of pieces end: the hash of a piece gives the gap before it
+one of two colours, and a chunk ends at the next gap of the colour it began with.
+Gaps beside a piece of ``LONG_PIECE`` words have both colours. So a chunk depends
+on nothing before it, and the same chunks arise wherever a passage was pasted.
+
+A chunk that occurred before is extended both ways while the pieces around it are
+equal too. If that makes ``LEAST_WORDS`` words, it is a repeated passage. Two
+neighbouring lines may have fewer, if both have letters or digits; the closing
+brackets of different functions stay. Of every passage the first occurrence
+stays, by ``doc_id`` and place; later ones go.
 
 Hashes only select what may be repeated. A piece goes because its bytes are equal
 to those at the place it repeats.
@@ -21,18 +27,27 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shoplake.llm.pieces import spread
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
 #: Words that make a run of sentences a passage; fewer may meet by chance.
 LEAST_WORDS = 20
+#: Words that a chunk has at least.
+CHUNK_WORDS = 8
+#: A piece of so many words begins and ends chunks. Of two pieces that make a
+#: passage, one is as long.
+LONG_PIECE = LEAST_WORDS // 2
 #: What parts pieces: a line end, or the space after a sentence.
 _BETWEEN = re.compile(rb"(\n|(?<=[.!?])[ \t]+)")
+_LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _FACTOR = 0x9E3779B97F4A7C15
+#: Low bits of a neighbour's number that hold its words, up to as many.
+_WORD_BITS = 31
 
 
 def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -48,44 +63,101 @@ def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
     return pieces, lines
 
 
-def passage_runs(
-    pieces: list[bytes], line: np.ndarray, text: np.ndarray
+def chunk_ends(words: np.ndarray, colour: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where the chunk that begins at each piece ends, or 0 if its text ends too soon.
+
+    ``colour`` is that of the gap before each piece, and ``text`` numbers the
+    texts that pieces are from.
+    """
+    n = len(words)
+    before = np.concatenate([[0], np.cumsum(words)])
+    least = np.searchsorted(before, before[:-1] + CHUNK_WORDS)
+    text_end = np.searchsorted(text, text, side="right")
+    both = np.ones(n + 1, bool)
+    both[1:-1] = (text[1:] != text[:-1]) | (np.maximum(words[1:], words[:-1]) >= LONG_PIECE)
+    ends = np.zeros(n, np.int64)
+    for c in (False, True):
+        gaps = np.flatnonzero(both | np.append(colour == c, True))
+        own = np.flatnonzero((colour == c) & (least <= text_end))
+        ends[own] = gaps[np.searchsorted(gaps, least[own])]
+    return ends
+
+
+def short_line_pairs(
+    pieces: list[bytes], words: np.ndarray, line: np.ndarray, text: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First piece, piece count and hash of the shortest runs that are passages.
+    """First piece, middle and end of neighbouring lines too short for a passage.
 
-    ``line`` and ``text`` number the line and text that each piece is from.
-    Every longer passage is a union of these runs.
+    Lines without letters and digits don't count.
     """
     n = len(pieces)
-    words = np.fromiter((len(p.split()) for p in pieces), np.int64, n)
-    before = np.concatenate([[0], np.cumsum(words)])
-    # The shortest run with enough words from each piece on, and up to each piece.
-    ends = np.searchsorted(before, before[:-1] + LEAST_WORDS)
-    starts = np.searchsorted(before, before[1:] - LEAST_WORDS, side="right") - 1
-    onward, back = np.flatnonzero(ends <= n), np.flatnonzero(starts >= 0)
-    runs = np.unique(
-        np.concatenate([onward * (n + 1) + ends[onward], starts[back] * (n + 1) + back + 1])
-    )
-    # Two neighbouring lines with fewer words.
     new_line = np.ones(n + 1, bool)
     new_line[1:-1] = (line[1:] != line[:-1]) | (text[1:] != text[:-1])
     edges = np.flatnonzero(new_line)
-    pairs = np.flatnonzero(before[edges[2:]] - before[edges[:-2]] < LEAST_WORDS)
-    first = np.concatenate([runs // (n + 1), edges[pairs]])
-    end = np.concatenate([runs % (n + 1), edges[pairs + 2]])
-    # Where the line ends within a pair is part of its hash.
-    middle = np.concatenate([np.zeros(len(runs), np.int64), edges[pairs + 1] - edges[pairs]])
-    inside = text[first] == text[end - 1]
-    first, end, middle = first[inside], end[inside], middle[inside]
+    lettered = np.fromiter((_LETTER.search(p) is not None for p in pieces), np.int64, n)
+    says = np.add.reduceat(lettered, edges[:-1]) > 0
+    size = np.add.reduceat(words, edges[:-1])
+    pair = np.flatnonzero(
+        says[1:] & says[:-1]
+        & (size[1:] + size[:-1] < LEAST_WORDS)
+        & (text[edges[1:-1]] == text[edges[:-2]])
+    )
+    return edges[pair], edges[pair + 1], edges[pair + 2]
 
+
+def _around(numbers: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
+    count = np.maximum(end - first, 0)
+    return pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()),
+        pa.array(spread(numbers, first, count), pa.int32()),
+    )
+
+
+def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict[str, pa.Array]:
+    """All chunks, and short pairs of lines, of some texts.
+
+    ``line`` and ``text`` number the line and text that each piece is from.
+    ``behind`` and ``ahead`` number the pieces around a chunk, the nearest first, as
+    far as they hold ``LEAST_WORDS`` words.
+    """
+    n = len(pieces)
+    words = np.fromiter((len(p.split()) for p in pieces), np.int64, n)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, n)
+    ends = chunk_ends(words, hashes >> np.uint64(63) > 0, text)
+    chunks = np.flatnonzero(ends)
+    pairs, middles, pair_ends = short_line_pairs(pieces, words, line, text)
+    first, end = np.concatenate([chunks, pairs]), np.concatenate([ends[chunks], pair_ends])
+    # Where the line ends within a pair is part of its hash.
+    middle = np.concatenate([np.zeros(len(chunks), np.int64), middles - pairs])
+
     power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(hashes * power(_FACTOR)[:-1], dtype=np.uint64)]
     rolling = (sums[end] - sums[first]) * power(pow(_FACTOR, -1, 1 << 64))[first]
-    return first, end - first, (rolling + middle.astype(np.uint64)).view(np.int64)
+
+    before = np.concatenate([[0], np.cumsum(words)])
+    text_start, text_end = np.searchsorted(text, text[first]), np.searchsorted(text, text[first], side="right")
+    back = np.searchsorted(before, before[first] - LEAST_WORDS, side="right") - 1
+    back = np.where(middle > 0, first, np.maximum(back, text_start))
+    onward = np.searchsorted(before, before[end] + LEAST_WORDS)
+    onward = np.where(middle > 0, end, np.minimum(onward, text_end))
+    numbers = (hashes >> np.uint64(33)).astype(np.int64) & ~_WORD_BITS | np.minimum(words, _WORD_BITS)
+    return {
+        "piece": pa.array(first),
+        "pieces": pa.array(end - first),
+        "key": pa.array((rolling + middle.astype(np.uint64)).view(np.int64)),
+        "words": pa.array(np.where(middle > 0, LEAST_WORDS, before[end] - before[first])),
+        "behind": _around(numbers[::-1], n - first, n - back),
+        "ahead": _around(numbers, end, onward),
+    }
+
+
+_CHUNKS = (
+    "doc_id long, version long, piece long, pieces long, key long, words long, "
+    "behind array<int>, ahead array<int>"
+)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pieces, lines, ends = [], [], [0]
         for text in batch["text"]:
@@ -96,16 +168,49 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not pieces:
             continue
         owner = np.repeat(np.arange(batch.num_rows), np.diff(ends))
-        first, count, key = passage_runs(pieces, np.array(lines), owner)
+        found = find_chunks(pieces, np.array(lines), owner)
+        first = found["piece"].to_numpy()
         row = owner[first]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"].take(pa.array(row)),
-                batch["version"].take(pa.array(row)),
-                *map(pa.array, (first - np.array(ends)[row], count, key)),
-            ],
-            names=["doc_id", "version", "piece", "pieces", "key"],
+        found["piece"] = pa.array(first - np.array(ends)[row])
+        yield pa.RecordBatch.from_pydict(
+            {c: batch[c].take(pa.array(row)) for c in ("doc_id", "version")} | found
+        )
+
+
+def _equal_neighbours(own: Column, other: Column) -> Column:
+    """How many numbers at the beginning of two arrays are equal."""
+    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    differs = F.array_position(same, F.lit(False))
+    return F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
+
+
+def _words_of(numbers: Column, count: Column) -> Column:
+    return F.aggregate(
+        F.slice(numbers, F.lit(1), count),
+        F.lit(0),
+        lambda total, number: total + number.bitwiseAND(F.lit(_WORD_BITS)),
+    )
+
+
+def extended(later: DataFrame) -> DataFrame:
+    """Chunks together with equal pieces around them, if they make a passage."""
+    return (
+        later.withColumn("back", _equal_neighbours(F.col("behind"), F.col("first.behind")))
+        .withColumn("onward", _equal_neighbours(F.col("ahead"), F.col("first.ahead")))
+        .where(
+            F.col("words") + _words_of(F.col("behind"), F.col("back"))
+            + _words_of(F.col("ahead"), F.col("onward")) >= LEAST_WORDS
         )
+        .select(
+            "doc_id",
+            "version",
+            (F.col("piece") - F.col("back")).alias("piece"),
+            (F.col("pieces") + F.col("back") + F.col("onward")).alias("pieces"),
+            F.struct(
+                "first.doc_id", "first.version", (F.col("first.piece") - F.col("back")).alias("piece")
+            ).alias("first"),
+        )
+    )
 
 
 _PIECES = (
@@ -201,16 +306,13 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         F.col("text").cast("string"),
     )
     runs = scratch.keep(
-        texts.where(F.col("text") != "").mapInArrow(
-            _runs, "doc_id long, version long, piece long, pieces long, key long"
-        ),
-        "runs",
+        texts.where(F.col("text") != "").mapInArrow(_chunks, _CHUNKS), "runs"
     )
     # Written first, so that joins can deal a very common key to several tasks.
     often = scratch.keep(
         runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "often"
     )
-    place = F.struct("doc_id", "version", "piece")
+    place = F.struct("doc_id", "version", "piece", "behind", "ahead")
     shared = scratch.keep(runs.join(often, "key"), "shared")
     first = scratch.keep(shared.groupBy("key").agg(F.min(place).alias("first")), "first")
     # The first occurrence stays whole, also where the next one begins within it.
@@ -219,7 +321,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         & (F.col("version") == F.col("first.version"))
         & (F.col("piece") < F.col("first.piece") + F.col("pieces"))
     )
-    later = scratch.keep(shared.join(first, "key").where(~within), "later")
+    later = scratch.keep(extended(shared.join(first, "key").where(~within)), "later")
     # A document's own runs are few enough for one row.
     asked = (
         later.groupBy("doc_id", "version")
@@ -255,7 +357,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_lines``.
 
     A passage is a run of sentences with ``LEAST_WORDS`` words or more, or two or
-    more lines that aren't blank, however short. ``removed_lines`` counts the lines
+    more lines with letters or digits, however short. ``removed_lines`` counts the lines
     that went or lost sentences. All rows and columns stay; a text that consists of
     repeated passages becomes empty. Null texts and rows without a ``doc_id``
     are left as they are. Repeated rows count as one document, and rows that

@@ -124,6 +124,35 @@ def test_short_runs_of_lines_are_cut(spark):
     assert [found[i] for i in range(3, 7)] == [(t, 0) for t in texts[3:]]
 
 
+def test_functions_keep_their_closing_lines(spark):
+    # Source code made up for the test.
+    code = lambda name, value: f"int {name}() {{\n  if (ready) {{\n    return {value};\n  }}\n}}"
+    texts = [code("width", 3), code("height", 5), code("depth", 8)]
+    docs = spark.createDataFrame(
+        [(i, t.replace("ready", f"ready{i}")) for i, t in enumerate(texts)], "doc_id long, text string"
+    )
+    assert [r.removed_lines for r in without_repeated_chunks(docs).collect()] == [0, 0, 0]
+
+
+def test_pasted_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    sentence = lambda: " ".join(rng.choices(words, k=rng.randrange(1, 25))) + "."
+    hosts, passages = [], []
+    for _ in range(60):
+        passage = []
+        while sum(len(s.split()) for s in passage) <= 50:
+            passage.append(sentence())
+        passages.append(" ".join(passage))
+        for _ in range(2):
+            lead, rest = [[sentence() for _ in range(rng.randrange(1, 9))] for _ in range(2)]
+            hosts.append((" ".join(lead), passages[-1], " ".join(rest)))
+    docs = spark.createDataFrame([(i, " ".join(h)) for i, h in enumerate(hosts)], "doc_id long, text string")
+    left = {r.doc_id: r.text for r in without_repeated_chunks(docs).collect()}
+    for i, (lead, passage, rest) in enumerate(hosts):
+        assert left[i] == (f"{lead} {rest}" if i % 2 else f"{lead} {passage} {rest}")
+
+
 def test_passages_within_lines_are_cut(spark):
     rng = random.Random(4)
     sentence = lambda: " ".join(str(rng.randrange(10**9)) for _ in range(9)) + "."
