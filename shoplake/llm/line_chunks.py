@@ -7,8 +7,9 @@ one of two colours, and a chunk ends at the next gap of the colour it began with
 Gaps beside a piece of ``LONG_PIECE`` words have both colours. So a chunk depends
 on nothing before it, and the same chunks arise wherever a passage was pasted.
 
-A chunk that occurred before is extended both ways while the pieces around it are
-equal too. If that makes ``LEAST_WORDS`` words, it is a repeated passage. Two
+A chunk that occurred before is compared with its first occurrence byte by byte, and
+so are the pieces around both. Equal pieces in a row that make ``LEAST_WORDS`` words
+are a repeated passage. Two
 neighbouring lines may have fewer, if both have letters or digits; the closing
 brackets of different functions stay. Of every passage the first occurrence
 stays, by ``doc_id`` and place; later ones go.
@@ -27,11 +28,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shoplake.llm.pieces import spread
 from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
@@ -46,8 +46,6 @@ LONG_PIECE = LEAST_WORDS // 2
 _BETWEEN = re.compile(rb"(\n|(?<=[.!?])[ \t]+)")
 _LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _FACTOR = 0x9E3779B97F4A7C15
-#: Low bits of a neighbour's number that hold its words, up to as many.
-_WORD_BITS = 31
 
 
 def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
@@ -63,6 +61,10 @@ def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
     return pieces, lines
 
 
+def count_words(pieces: list[bytes]) -> np.ndarray:
+    return np.fromiter((len(p.split()) for p in pieces), np.int64, len(pieces))
+
+
 def chunk_ends(words: np.ndarray, colour: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Where the chunk that begins at each piece ends, or 0 if its text ends too soon.
 
@@ -105,23 +107,13 @@ def short_line_pairs(
     return edges[pair], edges[pair + 1], edges[pair + 2]
 
 
-def _around(numbers: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
-    count = np.maximum(end - first, 0)
-    return pa.ListArray.from_arrays(
-        pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()),
-        pa.array(spread(numbers, first, count), pa.int32()),
-    )
-
-
 def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict[str, pa.Array]:
     """All chunks, and short pairs of lines, of some texts.
 
     ``line`` and ``text`` number the line and text that each piece is from.
-    ``behind`` and ``ahead`` number the pieces around a chunk, the nearest first, as
-    far as they hold ``LEAST_WORDS`` words.
     """
     n = len(pieces)
-    words = np.fromiter((len(p.split()) for p in pieces), np.int64, n)
+    words = count_words(pieces)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, n)
     ends = chunk_ends(words, hashes >> np.uint64(63) > 0, text)
     chunks = np.flatnonzero(ends)
@@ -133,28 +125,15 @@ def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict
     power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
     sums = np.r_[np.uint64(0), np.cumsum(hashes * power(_FACTOR)[:-1], dtype=np.uint64)]
     rolling = (sums[end] - sums[first]) * power(pow(_FACTOR, -1, 1 << 64))[first]
-
-    before = np.concatenate([[0], np.cumsum(words)])
-    text_start, text_end = np.searchsorted(text, text[first]), np.searchsorted(text, text[first], side="right")
-    back = np.searchsorted(before, before[first] - LEAST_WORDS, side="right") - 1
-    back = np.where(middle > 0, first, np.maximum(back, text_start))
-    onward = np.searchsorted(before, before[end] + LEAST_WORDS)
-    onward = np.where(middle > 0, end, np.minimum(onward, text_end))
-    numbers = (hashes >> np.uint64(33)).astype(np.int64) & ~_WORD_BITS | np.minimum(words, _WORD_BITS)
     return {
         "piece": pa.array(first),
         "pieces": pa.array(end - first),
+        "pair": pa.array(middle > 0),
         "key": pa.array((rolling + middle.astype(np.uint64)).view(np.int64)),
-        "words": pa.array(np.where(middle > 0, LEAST_WORDS, before[end] - before[first])),
-        "behind": _around(numbers[::-1], n - first, n - back),
-        "ahead": _around(numbers, end, onward),
     }
 
 
-_CHUNKS = (
-    "doc_id long, version long, piece long, pieces long, key long, words long, "
-    "behind array<int>, ahead array<int>"
-)
+_CHUNKS = "doc_id long, version long, piece long, pieces long, pair boolean, key long"
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,44 +156,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _equal_neighbours(own: Column, other: Column) -> Column:
-    """How many numbers at the beginning of two arrays are equal."""
-    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
-
-
-def _words_of(numbers: Column, count: Column) -> Column:
-    return F.aggregate(
-        F.slice(numbers, F.lit(1), count),
-        F.lit(0),
-        lambda total, number: total + number.bitwiseAND(F.lit(_WORD_BITS)),
-    )
-
-
-def extended(later: DataFrame) -> DataFrame:
-    """Chunks together with equal pieces around them, if they make a passage."""
-    return (
-        later.withColumn("back", _equal_neighbours(F.col("behind"), F.col("first.behind")))
-        .withColumn("onward", _equal_neighbours(F.col("ahead"), F.col("first.ahead")))
-        .where(
-            F.col("words") + _words_of(F.col("behind"), F.col("back"))
-            + _words_of(F.col("ahead"), F.col("onward")) >= LEAST_WORDS
-        )
-        .select(
-            "doc_id",
-            "version",
-            (F.col("piece") - F.col("back")).alias("piece"),
-            (F.col("pieces") + F.col("back") + F.col("onward")).alias("pieces"),
-            F.struct(
-                "first.doc_id", "first.version", (F.col("first.piece") - F.col("back")).alias("piece")
-            ).alias("first"),
-        )
-    )
-
-
 _PIECES = (
-    "doc_id long, version long, piece long, line long, "
+    "doc_id long, version long, piece long, line long, words long, "
     "first_id long, first_version long, first_piece long, content binary"
 )
 _ARROW_PIECES = pa.schema(
@@ -222,40 +165,95 @@ _ARROW_PIECES = pa.schema(
 )
 
 
-def _each_piece(runs: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """List and number of every piece in lists of runs, its run, and its place in that."""
-    flat = runs.flatten()
-    count = flat.field("pieces").to_numpy()
-    run = np.repeat(np.arange(len(flat)), count)
-    place = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-    return pc.list_parent_indices(runs).to_numpy()[run], flat.field("piece").to_numpy()[run] + place, run, place
-
-
 def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of repeated runs, and those they are to be compared with."""
+    """Pieces in and around repeated chunks, and those they are to be compared with.
+
+    Around a chunk are the pieces that hold the next ``LEAST_WORDS`` words on each
+    side; a longer rest of a passage has chunks of its own.
+    """
     for batch in batches:
-        pieces, lines, starts = [], [], []
+        pieces, lines, edges = [], [], [0]
         for text in batch["text"]:
             own, line = split_pieces(text.as_buffer().to_pybytes())
-            starts.append(len(pieces))
             pieces += own
             lines += line
-        pieces, lines, starts = pa.array(pieces, pa.binary()), pa.array(lines, pa.int64()), np.array(starts)
+            edges.append(len(pieces))
+        words, edges = count_words(pieces), np.array(edges)
+        before = np.concatenate([[0], np.cumsum(words)])
+        pieces, lines = pa.array(pieces, pa.binary()), pa.array(lines, pa.int64())
         for column in ("runs", "wanted"):
-            row, number, run, place = _each_piece(batch[column])
-            at, one = np.unique(starts[row] + number, return_index=True)
-            first = [pa.nulls(len(at), pa.int64())] * 3
+            runs = batch[column].flatten()
+            row = pc.list_parent_indices(batch[column]).to_numpy()
+            pair = runs.field("pair").to_numpy(zero_copy_only=False).astype(bool)
+            first = edges[row] + runs.field("piece").to_numpy()
+            end = first + runs.field("pieces").to_numpy()
+            back = np.searchsorted(before, before[first] - LEAST_WORDS, side="right") - 1
+            back = np.where(pair, first, np.maximum(back, edges[row]))
+            onward = np.searchsorted(before, before[end] + LEAST_WORDS)
+            count = np.where(pair, end, np.minimum(onward, edges[row + 1])) - back
+            run = np.repeat(np.arange(len(runs)), count)
+            at = np.arange(len(run)) - np.repeat(np.cumsum(count) - count - back, count)
             if column == "runs":
-                source = batch[column].flatten().field("first")
-                ids = [source.field(c).take(pa.array(run[one])) for c in ("doc_id", "version")]
-                first = [*ids, pa.array(source.field("piece").to_numpy()[run[one]] + place[one])]
-            document = [batch[c].take(pa.array(row[one])) for c in ("doc_id", "version")]
+                source = runs.field("first")
+                ids = [source.field(c).to_numpy() for c in ("doc_id", "version")]
+                shift = source.field("piece").to_numpy() - first
+                # A piece is compared once with each place that it may repeat.
+                place = np.zeros(len(runs), np.uint64)
+                for part in (*ids, shift, pair):
+                    place = (place + part.astype(np.int64).view(np.uint64)) * np.uint64(_FACTOR)
+                    place ^= place >> np.uint64(29)
+                one = np.unique(place[run] + at.astype(np.uint64), return_index=True)[1]
+                one = one[(at + shift[run])[one] >= 0]
+                run, at = run[one], at[one]
+                found = [*(pa.array(i[run]) for i in ids), pa.array(at + shift[run])]
+            else:
+                at, one = np.unique(at, return_index=True)
+                run = run[one]
+                found = [pa.nulls(len(at), pa.int64())] * 3
+            document = [batch[c].take(pa.array(row[run])) for c in ("doc_id", "version")]
+            counted = np.where(pair[run], LEAST_WORDS, words[at])
             yield pa.RecordBatch.from_arrays(
-                [*document, pa.array(number[one]), lines.take(pa.array(at)), *first, pieces.take(pa.array(at))],
+                [
+                    *document,
+                    pa.array(at - edges[row[run]]),
+                    lines.take(pa.array(at)),
+                    pa.array(counted),
+                    *found,
+                    pieces.take(pa.array(at)),
+                ],
                 schema=_ARROW_PIECES,
             )
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the pieces equal to earlier ones, those that make passages with their neighbours."""
+    for batch in batches:
+        equal = batch["equal"].flatten()
+        row = pc.list_parent_indices(batch["equal"]).to_numpy()
+        source, piece, line, words = (
+            equal.field(c).to_numpy() for c in ("source", "piece", "line", "words")
+        )
+        order = np.lexsort((piece, source, row))
+        row, source, piece, line, words = (a[order] for a in (row, source, piece, line, words))
+        starts = np.ones(len(row), bool)
+        starts[1:] = (np.diff(row) != 0) | (np.diff(source) != 0) | (np.diff(piece) > 1)
+        passage = np.cumsum(starts) - 1
+        enough = (np.bincount(passage, words) >= LEAST_WORDS)[passage]
+        gone = np.unique(np.stack([row[enough], piece[enough]]), axis=1)
+        cut_lines = np.unique(np.stack([row[enough], line[enough]]), axis=1)[0]
+        sizes = np.bincount(gone[0], minlength=batch.num_rows)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["doc_id"],
+                batch["version"],
+                pa.ListArray.from_arrays(offsets, pa.array(gone[1])),
+                pa.array(np.bincount(cut_lines, minlength=batch.num_rows)),
+            ],
+            names=["doc_id", "version", "pieces", "lines"],
+        ).filter(pa.array(sizes > 0))
+
+
 def without_pieces(text: bytes, gone: set[int]) -> bytes:
     """``text`` without the pieces numbered in ``gone``, and blank lines between them."""
     parts = _BETWEEN.split(text)
@@ -294,10 +292,12 @@ def _without_pieces(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([cut(t, g) for t, g in zip(texts, gone)], dtype=object)
 
 
-def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id, version, piece, line`` of all pieces in passages that occurred before.
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, pieces, lines`` of texts with passages that occurred before.
 
     ``version`` is the hash of the text, which tells rows with one id apart.
+    ``pieces`` has the numbers of all pieces in such passages, and ``lines`` says
+    how many lines they are from.
     """
     scratch = Scratch(docs.sparkSession, "chunks")
     texts = docs.where("doc_id is not null and text is not null").select(
@@ -305,15 +305,15 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("version"),
         F.col("text").cast("string"),
     )
-    runs = scratch.keep(
-        texts.where(F.col("text") != "").mapInArrow(_chunks, _CHUNKS), "runs"
+    chunks = scratch.keep(
+        texts.where(F.col("text") != "").mapInArrow(_chunks, _CHUNKS), "chunks"
     )
     # Written first, so that joins can deal a very common key to several tasks.
     often = scratch.keep(
-        runs.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "often"
+        chunks.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "often"
     )
-    place = F.struct("doc_id", "version", "piece", "behind", "ahead")
-    shared = scratch.keep(runs.join(often, "key"), "shared")
+    place = F.struct("doc_id", "version", "piece")
+    shared = scratch.keep(chunks.join(often, "key"), "shared")
     first = scratch.keep(shared.groupBy("key").agg(F.min(place).alias("first")), "first")
     # The first occurrence stays whole, also where the next one begins within it.
     within = (
@@ -321,14 +321,14 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         & (F.col("version") == F.col("first.version"))
         & (F.col("piece") < F.col("first.piece") + F.col("pieces"))
     )
-    later = scratch.keep(extended(shared.join(first, "key").where(~within)), "later")
-    # A document's own runs are few enough for one row.
+    later = scratch.keep(shared.join(first, "key").where(~within), "later")
+    # A document's own chunks are few enough for one row.
     asked = (
         later.groupBy("doc_id", "version")
-        .agg(F.collect_set(F.struct("piece", "pieces", "first")).alias("runs"))
+        .agg(F.collect_set(F.struct("piece", "pieces", "pair", "first")).alias("runs"))
         .join(
             later.groupBy("first.doc_id", "first.version").agg(
-                F.collect_set(F.struct("first.piece", "pieces")).alias("wanted")
+                F.collect_set(F.struct("first.piece", "pieces", "pair")).alias("wanted")
             ),
             ["doc_id", "version"],
             "full",
@@ -343,14 +343,19 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         F.col("piece").alias("first_piece"),
         "content",
     )
-    # Equal copies are compared once, and only pieces that differ are looked up
-    # again: those whose hashes collide, if any.
+    # Equal copies are compared once, and only pieces that differ are looked up again.
     compared = ["first_id", "first_version", "first_piece", "content"]
     copies = pieces.where("first_id is not null")
     different = scratch.keep(
         copies.select(compared).distinct().join(originals, compared, "left_anti"), "different"
     )
-    return copies.join(different, compared, "left_anti").select("doc_id", "version", "piece", "line")
+    source = F.xxhash64("first_id", "first_version", F.col("first_piece") - F.col("piece"))
+    return (
+        copies.join(different, compared, "left_anti")
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct(source.alias("source"), "piece", "line", "words")).alias("equal"))
+        .mapInArrow(_passages, "doc_id long, version long, pieces array<long>, lines long")
+    )
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -363,11 +368,7 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     are left as they are. Repeated rows count as one document, and rows that
     share only the ``doc_id`` as several.
     """
-    gone = (
-        repeated_pieces(docs)
-        .groupBy(F.col("doc_id").alias("__id"), F.col("version").alias("__version"))
-        .agg(F.collect_set("piece").alias("__gone"), F.size(F.collect_set("line")).alias("__lines"))
-    )
+    gone = repeated_passages(docs).toDF("__id", "__version", "__gone", "__lines")
     same = (docs["doc_id"] == F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__version"))
     shorter = F.pandas_udf(_without_pieces, StringType())
     joined = docs.join(gone, same, "left")
