@@ -29,8 +29,8 @@ MOST_COPIES = 3
 #: Newton steps end when every source is this close to its target.
 TOLERANCE = 1e-4
 MOST_STEPS = 60
-#: Documents of one source and size are numbered in groups of about this many.
-GROUP_ROWS = 100_000
+#: Documents of one source and size are numbered in parts of about this many.
+PART_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -132,8 +132,8 @@ def solve_tilts(histogram: DataFrame, targets: DataFrame, scratch: Scratch) -> D
 
 
 def _round_source(groups: pd.DataFrame) -> pd.DataFrame:
-    """Whole copies for each group of equally long documents of one source."""
-    groups = groups.sort_values(["size", "salt"], ascending=[False, True])
+    """Whole copies for each size that documents of one source have."""
+    groups = groups.sort_values("size", ascending=False)
     copies, owed = [], 0.0
     for size, n, rate in zip(groups["size"], groups["n"], groups["rate"]):
         owed += n * size * rate
@@ -141,7 +141,7 @@ def _round_source(groups: pd.DataFrame) -> pd.DataFrame:
         taken = int(np.clip(np.rint(owed / size), fewest, most)) if size else int(n)
         owed -= taken * size
         copies.append(taken)
-    return groups.assign(group_copies=copies)[["place", "size", "salt", "n", "group_copies"]]
+    return groups.assign(group_copies=copies)[["place", "size", "n", "group_copies"]]
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -163,37 +163,50 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         "sizes",
     )
     targets = scratch.keep_small(source_targets(counted), "targets")
-    salts = 1 + counted.count() // GROUP_ROWS
     placed = (
         counted.alias("d")
         .join(targets.alias("t"), F.expr("d.source <=> t.source"))
         .select("doc_id", "size", "place", "source_size", "target")
-        .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int"))
     )
     histogram = scratch.keep_small(
-        placed.groupBy("place", "size", "salt").agg(F.count("*").alias("n")), "histogram"
+        placed.groupBy("place", "size").agg(F.count("*").alias("n")), "histogram"
     )
     tilts = solve_tilts(histogram, targets, scratch)
-    rates = histogram.join(tilts, "place", "left").withColumn(
-        "rate",
-        F.coalesce(_rate(F.col("tilt"), F.col("size"), F.col("mean")), F.lit(0.0)),
+    rates = histogram.join(tilts, "place", "left").select(
+        "place",
+        "size",
+        "n",
+        F.coalesce(_rate(F.col("tilt"), F.col("size"), F.col("mean")), F.lit(0.0)).alias("rate"),
     )
-    rounded = (
-        rates.select("place", "size", "salt", "n", "rate")
-        .groupBy("place")
-        .applyInPandas(
-            _round_source, "place int, size long, salt int, n long, group_copies long"
-        )
+    # One row per size, so a source's rows grow with its longest text only.
+    rounded = scratch.keep_small(
+        rates.groupBy("place").applyInPandas(
+            _round_source, "place int, size long, n long, group_copies long"
+        ),
+        "rounded",
+    )
+    # Documents of one size take turns: everyone gets the even share, and the
+    # first few one more. Of a very common size, each part counts its own turns
+    # and adds the rows of the parts before it.
+    parts = F.floor(F.col("n") / PART_ROWS) + 1
+    dealt = placed.join(rounded, ["place", "size"]).withColumn(
+        "part", F.pmod(F.xxhash64("doc_id"), parts)
+    )
+    part = ["place", "size", "part"]
+    earlier = Window.partitionBy("place", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        dealt.where(F.col("n") >= PART_ROWS)
+        .groupBy(part)
+        .agg(F.count("*").alias("rows"))
+        .select(*part, F.sum("rows").over(earlier).alias("start"))
     )
-    # Within a group everyone gets the even share, and the first few one more.
-    turn = Window.partitionBy("place", "size", "salt").orderBy(F.xxhash64("doc_id"), "doc_id")
+    turn = F.row_number().over(Window.partitionBy(part).orderBy(F.xxhash64("doc_id"), "doc_id"))
     even = F.floor(F.col("group_copies") / F.col("n"))
-    copies = even + F.when(
-        F.col("turn") <= F.col("group_copies") - even * F.col("n"), 1
-    ).otherwise(0)
+    more = F.col("turn") + F.coalesce("start", F.lit(0)) <= F.col("group_copies") - even * F.col("n")
+    copies = even + F.when(more, 1).otherwise(0)
     return (
-        placed.withColumn("turn", F.row_number().over(turn))
-        .join(rounded, ["place", "size", "salt"])
+        dealt.withColumn("turn", turn)
+        .join(starts, part, "left")
         .withColumn("copies", copies.cast("long"))
         .select(
             "doc_id",

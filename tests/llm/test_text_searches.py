@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplake.llm.expressions import count_below, running
+from shoplake.llm import mixing
 from shoplake.llm.mixing import mix_sources
 from shoplake.llm.private_data import KINDS, base_spans, find_private_data, luhn
 from shoplake.llm.secrets import find_secrets
@@ -135,6 +136,40 @@ def test_mix_meets_targets(spark):
     assert sorted(map(tuple, mix_sources(docs.repartition(7)).collect())) == sorted(map(tuple, found))
 
 
+def shared_out(sizes):
+    """Targets by giving out what is left over until no source is above its most."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
+    full, left = {}, sum(sizes.values())
+    while True:
+        open_ = [s for s in order if s not in full]
+        unit = left / max(sum(weight[s] for s in open_), 1)
+        above = [s for s in open_ if weight[s] * unit > 3 * sizes[s]]
+        if not above:
+            return full | {s: weight[s] * unit for s in open_}
+        full |= {s: 3 * sizes[s] for s in above}
+        left = sum(sizes.values()) - sum(full.values())
+
+
+def test_common_sizes_are_mixed_in_parts(spark, monkeypatch):
+    rng = random.Random(15)
+    rows = [(i, " ".join(["w"] * rng.choice([5, 5, 5, 7, 60])), rng.choice("aaaaabcdefg")) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = {r.doc_id: r for r in mix_sources(docs).collect()}
+    monkeypatch.setattr(mixing, "PART_ROWS", 20)
+    parts = {r.doc_id: r for r in mix_sources(docs).collect()}
+    assert len(parts) == len(whole) == len(rows)
+    sizes, taken = {}, [{}, {}]
+    for i, text, source in rows:
+        sizes[source] = sizes.get(source, 0) + len(text.split())
+        for found, sums in zip((whole, parts), taken):
+            key = source, found[i].size
+            sums[key] = sums.get(key, 0) + found[i].copies
+    assert taken[0] == taken[1]
+    targets = shared_out(sizes)
+    assert all(np.isclose(parts[i].target, targets[source]) for i, _, source in rows)
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(11)
     words = [f"w{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"]
