@@ -6,25 +6,26 @@ from models that have not seen the document (out-of-fold predictions), so later
 models learn how far earlier ones can be trusted on new texts.
 
 Terms are the words of a text and their beginnings, which catches inflected and
-compounded forms. The models are fitted on the Spark driver over at most
-``SAMPLE_DOCS`` labelled documents, picked by a hash of their ids; every document
-is then scored by the executors.
+compounded forms. The models are fitted on the Spark driver over about
+``SAMPLE_DOCS`` labelled documents, picked by a hash of their ids. Of those the driver
+gets the numbers of their common terms only, never a text; every document is then
+scored by the executors.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain as joined
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
 #: The chain, in order of prediction. The last label decides.
@@ -34,6 +35,9 @@ SAMPLE_DOCS = 8_000
 #: Terms that a model may weigh, and documents that a term must occur in.
 MOST_TERMS = 1500
 LEAST_DOCS = 3
+#: Terms that models choose from, the most frequent ones, and letters of a term.
+SAMPLE_TERMS = 50_000
+LONGEST_TERM = 100
 FOLDS = 3
 NEWTON_STEPS = 6
 PENALTY = 1.0
@@ -54,20 +58,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class TermTable:
-    """Which of the common terms each document of a sample has."""
-
-    def __init__(self, texts: list[str | None]) -> None:
-        seen = Counter(joined.from_iterable(map(text_terms, texts)))
-        self.terms = sorted(t for t, n in seen.items() if n >= LEAST_DOCS)
-        place = {term: i for i, term in enumerate(self.terms)}
-        # The terms are taken again, for all documents' at once need much memory.
-        found = [
-            np.fromiter((place[t] for t in place.keys() & text_terms(text)), np.int32)
-            for text in texts
-        ]
-        self.ends = np.cumsum([0] + [len(f) for f in found])
-        self.columns = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int64)
-        self.rows = np.repeat(np.arange(len(texts)), np.diff(self.ends))
+    """Which of the terms each document of a sample has, by the terms' numbers."""
+
+    def __init__(self, terms: list[str], found: pa.ListArray) -> None:
+        self.terms = terms
+        self.columns = found.flatten().to_numpy().astype(np.int64)
+        self.rows = pc.list_parent_indices(found).to_numpy().astype(np.int64)
 
 
 @dataclass
@@ -176,15 +172,14 @@ def _best_threshold(chances: np.ndarray, labels: np.ndarray) -> float:
     return float((chances[order[best]] + after) / 2)
 
 
-def fit_chain(texts: list[str | None], labels: np.ndarray, *, folds: int = FOLDS) -> Chain:
+def fit_chain(table: TermTable, labels: np.ndarray, *, folds: int = FOLDS) -> Chain:
     """Fit one model per column of ``labels`` (0, 1, or -1 where unknown)."""
-    table = TermTable(texts)
-    before, models, threshold = np.zeros((len(texts), 0)), [], 0.5
-    fold = np.arange(len(texts)) % folds
+    before, models, threshold = np.zeros((len(labels), 0)), [], 0.5
+    fold = np.arange(len(labels)) % folds
     for column in labels.T:
         known = column >= 0
         models.append(fit_linear(table, before, column, np.flatnonzero(known))[0])
-        chances = np.zeros(len(texts))
+        chances = np.zeros(len(labels))
         for k in range(folds):
             _, found = fit_linear(table, before, column, np.flatnonzero(known & (fold != k)))
             chances[fold == k] = found[fold == k]
@@ -193,6 +188,25 @@ def fit_chain(texts: list[str | None], labels: np.ndarray, *, folds: int = FOLDS
     return Chain(models, threshold)
 
 
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = [
+            [t for t in text_terms(text.as_py()) if len(t) <= LONGEST_TERM] for text in batch["text"]
+        ]
+        kept = [c for c in batch.schema.names if c != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*map(batch.column, kept), pa.array(terms, pa.list_(pa.string()))], names=[*kept, "terms"]
+        )
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], terms) -> Iterator[pa.RecordBatch]:
+    """Terms replaced by their places among the common ones, in order."""
+    place = {term: i for i, term in enumerate(terms.value)}
+    for batch in batches:
+        found = [sorted(place[t] for t in place.keys() & set(row.as_py())) for row in batch["terms"]]
+        yield batch.drop_columns(["terms"]).append_column("terms", pa.array(found, pa.list_(pa.int32())))
+
+
 def train_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -211,16 +225,39 @@ def train_chain(
     )
     share = sample_docs / max(marked.count(), 1)
     drawn = F.pmod(F.xxhash64("__id"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000)
-    rows = (
-        docs.select("doc_id", "text")
-        .join(marked.where(drawn), F.col("doc_id") == F.col("__id"))
-        .drop("__id")
-        .collect()
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    known = ", ".join(f"label_{i} int" for i in range(len(chain)))
+    sample = scratch.keep(
+        docs.join(marked.where(drawn), F.col("doc_id") == F.col("__id"))
+        .select(
+            F.col("doc_id").cast("string").alias("id"),
+            F.xxhash64("text").alias("version"),
+            *[F.col(f"__{c}").cast("int").alias(f"label_{i}") for i, c in enumerate(chain)],
+            F.col("text").cast("string"),
+        )
+        .mapInArrow(_terms, f"id string, version long, {known}, terms array<string>"),
+        "sample",
+    )
+    common = (
+        sample.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") >= LEAST_DOCS)
+        .orderBy(F.desc("n"), "term")
+        .limit(SAMPLE_TERMS)
     )
-    rows.sort(key=lambda r: (r[0], r[1] or ""))
-    return fit_chain(
-        [r[1] for r in rows], np.array([r[2:] for r in rows], np.int64).reshape(-1, len(chain))
+    terms = sorted(r.term for r in common.select("term").collect())
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    rows = (
+        sample.mapInArrow(lambda b: _numbered(b, shared), f"id string, version long, {known}, terms array<int>")
+        .toArrow()
+        .sort_by([("id", "ascending"), ("version", "ascending")])
+        .combine_chunks()
     )
+    scratch.drop("sample")
+    found = pa.concat_arrays(rows["terms"].chunks or [pa.array([], pa.list_(pa.int32()))])
+    labelled = [rows[f"label_{i}"].to_numpy() for i in range(len(chain))]
+    return fit_chain(TermTable(terms, found), np.column_stack(labelled).astype(np.int64))
 
 
 def _scored(batches: Iterator[pa.RecordBatch], chain):
