@@ -20,8 +20,8 @@ from shoplake.llm.scratch import Scratch
 from shoplake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Share of the hash range that sketches keep: one shingle in eight.
-KEPT_SHARE = 0.125
+#: Share of the hash range that sketches keep: one shingle in four.
+KEPT_SHARE = 0.25
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -30,6 +30,9 @@ def sketch(
 ) -> Column:
     """Sorted array of the shingle hashes that ``text`` keeps; null is empty.
 
+    Of every kept hash the array holds the low 32 bits, which the choice of hashes
+    leaves random.
+
     Words are split at ASCII white space. A text of fewer words than a shingle
     is one shingle.
     """
@@ -46,8 +49,11 @@ def sketch(
     return let(
         let(F.transform(words, lambda w: F.xxhash64(w)), shingles),
         lambda every: F.sort_array(
-            F.array_union(
-                F.filter(every, lambda h: h < F.lit(bound)), F.array(F.array_min(every))
+            F.array_distinct(
+                F.transform(
+                    F.array_append(F.filter(every, lambda h: h < F.lit(bound)), F.array_min(every)),
+                    lambda h: F.shiftright(F.shiftleft(h, 32), 32).cast("int"),
+                )
             )
         ),
     )
@@ -59,10 +65,9 @@ def containment(a: Column, b: Column) -> Column:
 
 
 def as_text(sketched: Column) -> Column:
-    """A sketch as a string of 16 hex digits per hash."""
-    return F.lower(
-        F.array_join(F.transform(sketched, lambda h: F.lpad(F.hex(h), 16, "0")), "")
-    )
+    """A sketch as a string of 8 hex digits per hash."""
+    digits = lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")
+    return F.lower(F.array_join(F.transform(sketched, digits), ""))
 
 
 def following_ids(ids: DataFrame, scratch: Scratch) -> DataFrame:
