@@ -9,7 +9,8 @@ the others are opened, down to the points. The result is exact.
 Spark builds the top of the tree. Points of a label go to the nearest of a few
 centres drawn from them, about as many as the root of their number. A task then
 joins two such cells, with those points only that the other cell's covering
-radius lets come near. Equal vectors are one point with a count.
+radius lets come near, and that are near enough to the plane halfway between the
+two centres, which parts the cells. Equal vectors are one point with a count.
 """
 
 from __future__ import annotations
@@ -209,10 +210,21 @@ def link_vectors(vectors: DataFrame, *, least_cosine: float = LEAST_COSINE) -> D
     homes = scratch.keep_small(homes.select("node", "home.*").withColumnRenamed("cell", "own"), "homes")
     covering = homes.groupBy(F.col("own").alias("cell")).agg(F.max("away").alias("radius"))
     limit = (2 - 2 * least_cosine) ** 0.5 + SLACK
+    # Centres are points too, so their distances from each other are known.
+    between = reached.join(centres.select(F.col("cell").alias("node")), "node").select(
+        F.col("node").alias("own"), "cell", F.col("away").alias("between")
+    )
+    to_plane = (F.col("away") ** 2 - F.col("home") ** 2) / (2 * F.col("between"))
     visits = (
-        reached.join(homes.select("node", "own"), "node")
+        reached.join(homes.select("node", "own", F.col("away").alias("home")), "node")
         .join(covering, "cell")
-        .where((F.col("cell") == F.col("own")) | (F.col("away") <= F.col("radius") + limit))
+        .join(between, ["own", "cell"])
+        .where(
+            (F.col("cell") == F.col("own"))
+            | (F.col("away") <= F.col("radius") + limit)
+            # Centres that all but coincide have no plane between them.
+            & ((F.col("between") < 1e-3) | (to_plane <= limit))
+        )
         .select(
             "node", "own", F.least("own", "cell").alias("low"), F.greatest("own", "cell").alias("high")
         )
