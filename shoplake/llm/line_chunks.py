@@ -1,11 +1,11 @@
 """Removing passages that a corpus repeats.
 
 Texts are split into pieces at line ends, and within lines at sentence ends, so
-that a passage is also found where it was pasted into running text. Content
-chooses where chunks of pieces end: the hash of a piece gives the gap before it
-one of two colours, and a chunk ends at the next gap of the colour it began with.
-Gaps beside a piece of ``LONG_PIECE`` words have both colours. So a chunk depends
-on nothing before it, and the same chunks arise wherever a passage was pasted.
+that a passage is also found where it was pasted into running text. Rolling hashes
+over the hashes of pieces choose the chunks: of all runs of ``CHUNK_WORDS`` words
+within the next ``LEAST_WORDS`` words, the one with the smallest hash is a chunk. So
+every passage holds a chunk that depends on nothing outside, and the same chunks
+arise wherever it was pasted.
 
 A chunk that occurred before is extended both ways while the pieces around it are
 equal too. If that makes ``LEAST_WORDS`` words, it is a repeated passage. Two
@@ -27,7 +27,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -39,9 +39,6 @@ from shoplake.sources.tables import read_table
 LEAST_WORDS = 20
 #: Words that a chunk has at least.
 CHUNK_WORDS = 8
-#: A piece of so many words begins and ends chunks. Of two pieces that make a
-#: passage, one is as long.
-LONG_PIECE = LEAST_WORDS // 2
 #: What parts pieces: a line end, or the space after a sentence.
 _BETWEEN = re.compile(rb"(\n|(?<=[.!?])[ \t]+)")
 _LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
@@ -63,24 +60,43 @@ def split_pieces(text: bytes) -> tuple[list[bytes], list[int]]:
     return pieces, lines
 
 
-def chunk_ends(words: np.ndarray, colour: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Where the chunk that begins at each piece ends, or 0 if its text ends too soon.
+class Rolling:
+    """Hashes of runs of pieces, each from two sums over all pieces before."""
 
-    ``colour`` is that of the gap before each piece, and ``text`` numbers the
-    texts that pieces are from.
+    def __init__(self, hashes: np.ndarray) -> None:
+        n = len(hashes)
+        power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
+        self.sums = np.r_[np.uint64(0), np.cumsum(hashes * power(_FACTOR)[:-1], dtype=np.uint64)]
+        self.back = power(pow(_FACTOR, -1, 1 << 64))
+
+    def of(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[first]) * self.back[first]
+
+
+def choose_chunks(
+    words: np.ndarray, rolling: Rolling, text: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """First piece and end of the chunks that hashes choose.
+
+    ``text`` numbers the texts that pieces are from.
     """
-    n = len(words)
     before = np.concatenate([[0], np.cumsum(words)])
-    least = np.searchsorted(before, before[:-1] + CHUNK_WORDS)
-    text_end = np.searchsorted(text, text, side="right")
-    both = np.ones(n + 1, bool)
-    both[1:-1] = (text[1:] != text[:-1]) | (np.maximum(words[1:], words[:-1]) >= LONG_PIECE)
-    ends = np.zeros(n, np.int64)
-    for c in (False, True):
-        gaps = np.flatnonzero(both | np.append(colour == c, True))
-        own = np.flatnonzero((colour == c) & (least <= text_end))
-        ends[own] = gaps[np.searchsorted(gaps, least[own])]
-    return ends
+    ends = np.searchsorted(before, before[:-1] + CHUNK_WORDS)
+    window_ends = np.searchsorted(before, before[:-1] + LEAST_WORDS)
+    starts = np.flatnonzero(window_ends <= np.searchsorted(text, text, side="right"))
+    if not len(starts):
+        return starts, starts
+    hashes = rolling.of(np.arange(len(words)), np.minimum(ends, len(words)))
+    last = np.searchsorted(ends, window_ends[starts], side="right") - 1
+    chosen, open_ = starts.copy(), np.arange(len(starts))
+    # A window has no more pieces than words.
+    for step in range(1, LEAST_WORDS):
+        open_ = open_[starts[open_] + step <= last[open_]]
+        other = starts[open_] + step
+        smaller = hashes[other] < hashes[chosen[open_]]
+        chosen[open_[smaller]] = other[smaller]
+    chosen = np.unique(chosen)
+    return chosen, ends[chosen]
 
 
 def short_line_pairs(
@@ -105,12 +121,13 @@ def short_line_pairs(
     return edges[pair], edges[pair + 1], edges[pair + 2]
 
 
-def _around(numbers: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.ListArray:
+def _around(numbers: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.BinaryArray:
+    """The numbers of each range, packed into bytes."""
     count = np.maximum(end - first, 0)
-    return pa.ListArray.from_arrays(
-        pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()),
-        pa.array(spread(numbers, first, count), pa.int32()),
-    )
+    ends = np.concatenate([[0], np.cumsum(count)]) * 4
+    packed = spread(numbers, first, count).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)]
+    return pa.Array.from_buffers(pa.binary(), len(first), buffers)
 
 
 def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict[str, pa.Array]:
@@ -123,17 +140,13 @@ def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict
     n = len(pieces)
     words = np.fromiter((len(p.split()) for p in pieces), np.int64, n)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, n)
-    ends = chunk_ends(words, hashes >> np.uint64(63) > 0, text)
-    chunks = np.flatnonzero(ends)
+    rolling = Rolling(hashes)
+    chunks, ends = choose_chunks(words, rolling, text)
     pairs, middles, pair_ends = short_line_pairs(pieces, words, line, text)
-    first, end = np.concatenate([chunks, pairs]), np.concatenate([ends[chunks], pair_ends])
+    first, end = np.concatenate([chunks, pairs]), np.concatenate([ends, pair_ends])
     # Where the line ends within a pair is part of its hash.
     middle = np.concatenate([np.zeros(len(chunks), np.int64), middles - pairs])
 
-    power = lambda base: np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
-    sums = np.r_[np.uint64(0), np.cumsum(hashes * power(_FACTOR)[:-1], dtype=np.uint64)]
-    rolling = (sums[end] - sums[first]) * power(pow(_FACTOR, -1, 1 << 64))[first]
-
     before = np.concatenate([[0], np.cumsum(words)])
     text_start, text_end = np.searchsorted(text, text[first]), np.searchsorted(text, text[first], side="right")
     back = np.searchsorted(before, before[first] - LEAST_WORDS, side="right") - 1
@@ -144,7 +157,7 @@ def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict
     return {
         "piece": pa.array(first),
         "pieces": pa.array(end - first),
-        "key": pa.array((rolling + middle.astype(np.uint64)).view(np.int64)),
+        "key": pa.array((rolling.of(first, end) + middle.astype(np.uint64)).view(np.int64)),
         "words": pa.array(np.where(middle > 0, LEAST_WORDS, before[end] - before[first])),
         "behind": _around(numbers[::-1], n - first, n - back),
         "ahead": _around(numbers, end, onward),
@@ -153,7 +166,7 @@ def find_chunks(pieces: list[bytes], line: np.ndarray, text: np.ndarray) -> dict
 
 _CHUNKS = (
     "doc_id long, version long, piece long, pieces long, key long, words long, "
-    "behind array<int>, ahead array<int>"
+    "behind binary, ahead binary"
 )
 
 
@@ -177,40 +190,67 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _equal_neighbours(own: Column, other: Column) -> Column:
-    """How many numbers at the beginning of two arrays are equal."""
-    same = F.zip_with(own, other, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
-
-
-def _words_of(numbers: Column, count: Column) -> Column:
-    return F.aggregate(
-        F.slice(numbers, F.lit(1), count),
-        F.lit(0),
-        lambda total, number: total + number.bitwiseAND(F.lit(_WORD_BITS)),
-    )
+def _unpacked(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All numbers in an array made by :func:`_around`, and where each row begins and ends."""
+    _, ends, content = packed.buffers()
+    ends = np.frombuffer(ends, np.int32, len(packed) + 1, packed.offset * 4) // 4
+    size = int(ends[-1])
+    numbers = np.frombuffer(content, np.int32, size) if size else np.zeros(0, np.int32)
+    return numbers, ends[:-1], ends[1:]
+
+
+def equal_neighbours(own: pa.BinaryArray, other: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many numbers at the beginning of each two rows are equal, and their words."""
+    (a, a_first, a_end), (b, b_first, b_end) = _unpacked(own), _unpacked(other)
+    both = np.minimum(a_end - a_first, b_end - b_first)
+    count, words = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64)
+    rows, step = np.flatnonzero(both > 0), 0
+    while len(rows):
+        number = a[a_first[rows] + step]
+        same = number == b[b_first[rows] + step]
+        rows = rows[same]
+        count[rows] += 1
+        words[rows] += number[same] & _WORD_BITS
+        step += 1
+        rows = rows[both[rows] > step]
+    return count, words
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        back, words_behind = equal_neighbours(batch["behind"], batch["first_behind"])
+        onward, words_ahead = equal_neighbours(batch["ahead"], batch["first_ahead"])
+        long = batch["words"].to_numpy() + words_behind + words_ahead >= LEAST_WORDS
+        columns = {c: batch[c] for c in ("doc_id", "version", "first_id", "first_version")} | {
+            "piece": pa.array(batch["piece"].to_numpy() - back),
+            "pieces": pa.array(batch["pieces"].to_numpy() + back + onward),
+            "first_piece": pa.array(batch["first_piece"].to_numpy() - back),
+        }
+        yield pa.RecordBatch.from_pydict(columns).filter(pa.array(long))
 
 
 def extended(later: DataFrame) -> DataFrame:
     """Chunks together with equal pieces around them, if they make a passage."""
-    return (
-        later.withColumn("back", _equal_neighbours(F.col("behind"), F.col("first.behind")))
-        .withColumn("onward", _equal_neighbours(F.col("ahead"), F.col("first.ahead")))
-        .where(
-            (F.col("words") >= LEAST_WORDS)
-            | (F.col("words") + _words_of(F.col("behind"), F.col("back"))
-            + _words_of(F.col("ahead"), F.col("onward")) >= LEAST_WORDS)
-        )
-        .select(
-            "doc_id",
-            "version",
-            (F.col("piece") - F.col("back")).alias("piece"),
-            (F.col("pieces") + F.col("back") + F.col("onward")).alias("pieces"),
-            F.struct(
-                "first.doc_id", "first.version", (F.col("first.piece") - F.col("back")).alias("piece")
-            ).alias("first"),
-        )
+    first = {"first_id": "doc_id", "first_version": "version"}
+    first |= {f"first_{c}": c for c in ("piece", "behind", "ahead")}
+    flat = later.select(
+        "doc_id", "version", "piece", "pieces", "words", "behind", "ahead",
+        *[F.col(f"first.{c}").alias(name) for name, c in first.items()],
+    )
+    return flat.mapInArrow(
+        _extended,
+        "doc_id long, version long, first_id long, first_version long, "
+        "piece long, pieces long, first_piece long",
+    ).select(
+        "doc_id",
+        "version",
+        "piece",
+        "pieces",
+        F.struct(
+            F.col("first_id").alias("doc_id"),
+            F.col("first_version").alias("version"),
+            F.col("first_piece").alias("piece"),
+        ).alias("first"),
     )
 
 
