@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from shoplake.plans.raw_zone import compact_lines
 from shoplake.sources.text_files import scan_lines
 
 
+def counted(df, counter):
+    """``df``, counting its rows whenever they are computed."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema)
+
+
 def test_numbering_does_not_shuffle_text(spark, tmp_path, capsys):
     lines = [f"line {i} " + "x" * (i % 50) for i in range(30_000)]
     for name, some in {"a": lines, "b": lines[:3], "c": []}.items():
@@ -23,3 +37,12 @@ def test_numbering_does_not_shuffle_text(spark, tmp_path, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
     want = {("a", i): line for i, line in enumerate(lines, 1)}
     assert got == want | {("b", i): line for i, line in enumerate(lines[:3], 1)}
+
+
+def test_compaction_reads_lines_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+    lines = spark.range(500).select(
+        F.lit("f").alias("source_file"), (F.col("id") + 1).alias("line_no"), F.lit("x").alias("raw")
+    )
+    store = compact_lines(spark, counted(lines, seen), str(tmp_path / "store"), target_file_bytes=100)
+    assert store.count() == 500 and seen.value == 500
