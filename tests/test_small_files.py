@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from shoplake.plans import log_audit
 from shoplake.plans.raw_zone import compact_lines
 from shoplake.sources.text_files import scan_lines
+from test_golden_log import GOLDEN, write_tables
 
 
 def counted(df, counter):
@@ -46,3 +48,10 @@ def test_compaction_reads_lines_once(spark, tmp_path):
     )
     store = compact_lines(spark, counted(lines, seen), str(tmp_path / "store"), target_file_bytes=100)
     assert store.count() == 500 and seen.value == 500
+
+
+def test_id_clusters_parse_lines_once(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "tables"), {"raw/a.json": [*GOLDEN, GOLDEN[0]]})
+    found = log_audit.duplicate_id_clusters(spark, folder)
+    assert found.count() > 0
+    assert not [path for path in found.inputFiles() if "event_log" in path]
