@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shoplake.plans import log_audit
 from shoplake.plans.raw_zone import compact_lines
+from shoplake.session import prepare_session
 from shoplake.sources.text_files import scan_lines
 from test_golden_log import GOLDEN, write_tables
 
@@ -50,6 +51,12 @@ def test_compaction_reads_lines_once(spark, tmp_path):
     assert store.count() == 500 and seen.value == 500
 
 
+def test_one_task_lists_many_files(spark):
+    prepare_session(spark)
+    tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert tasks <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_id_clusters_parse_lines_once(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path / "tables"), {"raw/a.json": [*GOLDEN, GOLDEN[0]]})
     found = log_audit.duplicate_id_clusters(spark, folder)
