@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from pyspark.sql import functions as F
 
 from shoplake.plans import log_audit
 from shoplake.plans.raw_zone import compact_lines
 from shoplake.session import prepare_session
 from shoplake.sources.text_files import scan_lines
+from shoplake.streaming.commits import commit_batch_tables, committed_batches
 from test_golden_log import GOLDEN, write_tables
 
 
@@ -51,6 +55,25 @@ def test_compaction_reads_lines_once(spark, tmp_path):
     assert store.count() == 500 and seen.value == 500
 
 
+def test_tables_of_a_batch_are_written_side_by_side(spark, tmp_path):
+    def waiting(own, other):
+        def meet(batches):
+            (tmp_path / own).touch()
+            until = time.time() + 60
+            while not os.path.exists(tmp_path / other) and time.time() < until:
+                time.sleep(0.05)
+            for batch in batches:
+                if os.path.exists(tmp_path / other):
+                    yield batch
+
+        return spark.range(0, 3, 1, 1).mapInArrow(meet, "id long")
+
+    out = str(tmp_path / "out")
+    for _ in range(2):  # A batch that comes again is written once.
+        commit_batch_tables({"a": waiting("a", "b"), "b": waiting("b", "a")}, out, 0)
+    assert [committed_batches(spark, out, t).count() for t in "ab"] == [3, 3]
+
+
 def test_one_task_lists_many_files(spark):
     prepare_session(spark)
     tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
