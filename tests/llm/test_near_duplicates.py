@@ -10,7 +10,12 @@ import xxhash
 from shoplake.llm import simhash
 from shoplake.llm.cover_tree import link_vectors
 from shoplake.llm.line_chunks import split_pieces, without_pieces, without_repeated_chunks
-from shoplake.llm.simhash import covering_masks, simhash_groups, text_fingerprint
+from shoplake.llm.simhash import (
+    covering_masks,
+    keep_one_per_group,
+    simhash_groups,
+    text_fingerprint,
+)
 
 
 def plain_fingerprint(text, k=4):
@@ -181,3 +186,11 @@ def test_empty_tables(spark):
     assert without_repeated_chunks(docs).collect() == []
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert link_vectors(vectors).collect() == []
+
+
+def test_groups_are_not_broadcast(spark, capsys):
+    docs = spark.createDataFrame([(i, f"text {i % 3}") for i in range(9)], "doc_id long, text string")
+    capsys.readouterr()
+    simhash_groups(docs).explain()
+    keep_one_per_group(docs).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
