@@ -43,6 +43,8 @@ CHUNK_WORDS = 8
 _BETWEEN = re.compile(rb"(\n|(?<=[.!?])[ \t]+)")
 _LETTER = re.compile(rb"[0-9A-Za-z\x80-\xff]")
 _FACTOR = 0x9E3779B97F4A7C15
+#: Text that a task holds in pieces at once, in bytes; a longer text is taken alone.
+GROUP_BYTES = 1 << 20
 #: Low bits of a neighbour's number that hold its words, up to as many.
 _WORD_BITS = 31
 
@@ -170,8 +172,22 @@ _CHUNKS = (
 )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts of about ``GROUP_BYTES`` of ``text``.
+
+    Pieces take several times the memory of their text.
+    """
     for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(size, dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                yield batch.slice(start, end - start)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_groups(batches):
         pieces, lines, ends = [], [], [0]
         for text in batch["text"]:
             own, line = split_pieces(text.as_buffer().to_pybytes())
@@ -274,7 +290,7 @@ def _each_piece(runs: pa.ListArray) -> tuple[np.ndarray, ...]:
 
 def _piece_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces of repeated runs, and those they are to be compared with."""
-    for batch in batches:
+    for batch in text_groups(batches):
         pieces, lines, starts = [], [], []
         for text in batch["text"]:
             own, line = split_pieces(text.as_buffer().to_pybytes())

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
-from shoplake.llm import simhash
+from shoplake.llm import line_chunks, simhash
 from shoplake.llm.cover_tree import link_vectors
 from shoplake.llm.line_chunks import split_pieces, without_pieces, without_repeated_chunks
 from shoplake.llm.simhash import (
@@ -194,3 +195,17 @@ def test_groups_are_not_broadcast(spark, capsys):
     simhash_groups(docs).explain()
     keep_one_per_group(docs).explain()
     assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
+def test_texts_are_cut_into_pieces_a_few_at_a_time(monkeypatch):
+    texts = [" ".join(f"w{i * k}" for k in range(40)) + ".\nEnd." for i in range(60)] + ["", None]
+    batch = pa.RecordBatch.from_pydict(
+        {"doc_id": range(62), "version": range(62), "text": pa.array(texts, pa.string())}
+    ).slice(0, 61)
+    (whole,) = line_chunks._chunks(iter([batch]))
+    monkeypatch.setattr(line_chunks, "GROUP_BYTES", 1000)
+    parts = list(line_chunks._chunks(iter([batch])))
+    assert len(parts) > 10
+    rows = [row for part in parts for row in part.to_pylist()]
+    by_place = lambda row: (row["doc_id"], row["piece"], row["key"])
+    assert sorted(rows, key=by_place) == sorted(whole.to_pylist(), key=by_place)
