@@ -18,8 +18,8 @@ from shoplake.plans.staging import stage
 
 #: Products of one set that a task pairs with all others of the set at once.
 SLICE = 1000
-#: Sets that one task scores, where there are more than cores.
-TASK_SETS = 100_000
+#: Scores that one task adds up at once, about. All of them are held in its memory.
+TASK_SCORES = 1_000_000
 
 
 def products_of_users(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -67,6 +67,18 @@ def product_likeness(sets: DataFrame, work: str) -> DataFrame:
     )
 
 
+def scoring_tasks(sets: DataFrame, likeness: DataFrame) -> int:
+    """Tasks among which the sets are dealt, so that each holds ``TASK_SCORES``.
+
+    A set gets about as many scores as a product has others that are like it.
+    """
+    pairs, products = likeness.agg(
+        F.count(F.lit(1)), F.count_if(F.col("product_id") == F.col("other"))
+    ).first()
+    scores = sets.count() * pairs // max(products, 1)
+    return max(sets.sparkSession.sparkContext.defaultParallelism, -(-scores // TASK_SCORES))
+
+
 def recommendations(events: DataFrame, catalog: DataFrame, work: str, top: int = 10) -> DataFrame:
     """Up to ``top`` products that are new to each user, best first.
 
@@ -85,9 +97,8 @@ def recommendations(events: DataFrame, catalog: DataFrame, work: str, top: int =
     # Once written, Spark knows its size and can plan for it.
     likeness = stage(product_likeness(sets, work), f"{work}/likeness")
     # The table of sets is small, and yet each gives a score to most of the catalog.
-    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, sets.count() // TASK_SETS)
     scores = (
-        sets.repartition(tasks, "set_id")
+        sets.repartition(scoring_tasks(sets, likeness), "set_id")
         .select("set_id", F.explode("products").alias("product_id"))
         .join(likeness, "product_id")
         .groupBy("set_id", "other")

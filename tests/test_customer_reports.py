@@ -66,3 +66,13 @@ def test_weeks_begin_on_monday(spark, tmp_path):
         (dt.date(2024, 2, 26), 0, 1, 1, 1.0), (dt.date(2024, 2, 26), 1, 1, 1, 1.0),
         (dt.date(2024, 3, 4), 0, 1, 1, 1.0), (dt.date(2024, 3, 4), 2, 1, 1, 1.0),
     }
+
+
+def test_sets_are_dealt_by_their_scores(spark, monkeypatch):
+    """A task's scores are bounded, however many sets and products there are."""
+    monkeypatch.setattr(R, "TASK_SCORES", 500)
+    sets = spark.range(1000).withColumnRenamed("id", "set_id")
+    pairs = [(f"p{a}", f"p{b}", 1.0) for a in range(10) for b in range(10)]
+    likeness = spark.createDataFrame(pairs, "product_id string, other string, likeness double")
+    assert R.scoring_tasks(sets, likeness) == 1000 * 10 / 500
+    assert R.scoring_tasks(sets, likeness.limit(0)) == spark.sparkContext.defaultParallelism
