@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import log_audit
 from shoplake.plans.raw_zone import compact_lines
 from shoplake.session import prepare_session
-from shoplake.sources.text_files import scan_lines
+from shoplake.sources.text_files import number_placed, scan_lines, scan_placed_lines
 from shoplake.streaming.commits import commit_batch_tables, committed_batches
 from test_golden_log import GOLDEN, write_tables
 
@@ -85,3 +85,19 @@ def test_id_clusters_parse_lines_once(spark, tmp_path):
     found = log_audit.duplicate_id_clusters(spark, folder)
     assert found.count() > 0
     assert not [path for path in found.inputFiles() if "event_log" in path]
+
+
+def test_written_lines_are_numbered_across_splits(spark, tmp_path):
+    lines = [f"line {i}" for i in range(20_000)]
+    for name, some in {"a b+c": lines, "b": lines[:3]}.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in some))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        scan_placed_lines(spark, str(tmp_path)).write.parquet(str(tmp_path / "_written"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    written = spark.read.parquet(str(tmp_path / "_written"))
+    assert written.where("block_start > 0").count() > 0
+    got = {(r.source_file, r.line_no): r.raw for r in number_placed(written).collect()}
+    want = {("a b+c", i): line for i, line in enumerate(lines, 1)}
+    assert got == want | {("b", i): line for i, line in enumerate(lines[:3], 1)}
