@@ -12,6 +12,7 @@ from shoplake.plans.raw_zone import compact_lines
 from shoplake.session import prepare_session
 from shoplake.sources.text_files import number_placed, scan_lines, scan_placed_lines
 from shoplake.streaming.commits import commit_batch_tables, committed_batches
+from shoplake.streaming.validation import LandedLogValidator, running_report
 from test_golden_log import GOLDEN, write_tables
 
 
@@ -101,3 +102,22 @@ def test_written_lines_are_numbered_across_splits(spark, tmp_path):
     got = {(r.source_file, r.line_no): r.raw for r in number_placed(written).collect()}
     want = {("a b+c", i): line for i, line in enumerate(lines, 1)}
     assert got == want | {("b", i): line for i, line in enumerate(lines[:3], 1)}
+
+
+def test_validator_reads_a_batch_once(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "tables"), {"raw/a.json": GOLDEN})
+    zone = tmp_path / "zone"
+    zone.mkdir()
+    for name in "ab":
+        (zone / name).write_text("".join(f"{line}\n" for line in GOLDEN))
+    batch = spark.read.text(str(zone)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("raw"),
+    )
+    catalog, types = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("product_catalog", "event_types"))
+    seen = spark.sparkContext.accumulator(0)
+    out = str(tmp_path / "out")
+    LandedLogValidator(spark, str(zone), catalog, types, out)(counted(batch, seen), 0)
+    assert running_report(spark, out).first().total_lines == seen.value == 2 * len(GOLDEN)
