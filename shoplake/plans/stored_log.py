@@ -91,7 +91,7 @@ def store_changes(
     spark = events.sparkSession
     number = max(finished_versions(spark, f"{root}/{part}")[1] for part in PARTS)
     if gone is None:
-        gone = spark.createDataFrame([], SCHEMAS["gone"])
+        gone = quarantine.where(F.lit(False)).withColumn("part", F.lit("quarantine"))
     tables = {
         "events": events.select(*TYPED_EVENT_COLUMNS),
         "quarantine": quarantine.select(*LINE_KEY, "raw", "reasons"),
@@ -181,35 +181,39 @@ def replace_files(
     ``lines`` is the whole log as it is now, and ``replaced`` names the files in a
     column ``source_file``. Judged anew are the lines of these files, and all others
     with an event id that these files carry or carried: once the first line with an
-    id is gone, the next is no repetition. No other line is parsed. Returns one row
+    id is gone, the next is no repetition. No other line is checked. Returns one row
     per line that is in only one of the former and the present clean events:
     ``change`` (``removed`` or ``added``), the line's key and ``event_id``.
     """
     prepare_session(spark)
     work = run_folder(spark, "replaced-files")
-    replaced = replaced.select("source_file").distinct()
-    event_id = J.field(J.parse_object(F.col("raw"))[0], "event_id")
-
-    def with_id(rows: DataFrame) -> DataFrame:
-        return rows.select(*LINE_KEY, J.as_string(event_id, J.kind(event_id)).alias("event_id"))
-
-    again = stage(lines.join(replaced, "source_file", "left_semi"), f"{work}/again")
+    # As a stored table it is known to be small, and the log's text is not shuffled to join it.
+    replaced = stage(replaced.select("source_file").distinct(), f"{work}/replaced")
+    again = stage(
+        check_lines(lines.join(replaced, "source_file", "left_semi"), catalog, event_types),
+        f"{work}/checked_again",
+    )
     events, quarantine = stored_events(spark, root), stored_quarantine(spark, root)
+    value = J.field(J.parse_object(F.col("raw"))[0], "event_id")
+    quarantined_ids = quarantine.select(*LINE_KEY, J.as_string(value, J.kind(value)).alias("event_id"))
     carried = stage(
-        events.select(*LINE_KEY, "event_id").unionByName(with_id(quarantine)), f"{work}/carried"
+        events.select(*LINE_KEY, "event_id").unionByName(quarantined_ids), f"{work}/carried"
     )
     ids = (
         carried.join(replaced, "source_file", "left_semi")
         .select("event_id")
-        .unionByName(with_id(again).select("event_id"))
+        .unionByName(again.select("event_id"))
         .distinct()
     )
     others = (
         carried.join(replaced, "source_file", "left_anti").join(ids, "event_id", "left_semi").select(*LINE_KEY)
     )
     others = stage(others, f"{work}/others")
-    anew = again.unionByName(lines.join(others, LINE_KEY, "left_semi").select(*again.columns))
-    checked = stage(check_lines(anew, catalog, event_types), f"{work}/row_checks")
+    of_others = stage(
+        check_lines(lines.join(others, LINE_KEY, "left_semi"), catalog, event_types),
+        f"{work}/checked_others",
+    )
+    checked = again.unionByName(of_others)
     judged = stage(flag_lines(checked, repeated_ids(checked)), f"{work}/judged")
 
     def concerned(rows: DataFrame) -> DataFrame:

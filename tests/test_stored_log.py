@@ -106,6 +106,29 @@ def test_next_line_with_an_id_takes_over(spark, small_dir, tmp_path):
     assert {r[:3] for r in changes.collect()} == {("removed", "a", 1), ("added", "b", 1)}
 
 
+def test_replaced_files_are_listed_once(spark, small_dir, tmp_path):
+    """The list may come from a scan of the whole log. Lines are made up for the test."""
+    catalog, types = tables.product_catalog(spark, small_dir), tables.event_types(spark, small_dir)
+    schema = "source_file string, line_no long, raw string, landed_at timestamp"
+    lines = spark.createDataFrame([("a", 1, "", None), ("b", 1, "[]", None)], schema)
+    checked = stage(check_lines(lines, catalog, types), f"{tmp_path}/two")
+    flagged = flag_lines(checked, repeated_ids(checked))
+    root = f"{tmp_path}/log"
+    S.store_changes(root, typed_events(flagged), quarantined(flagged))
+    listed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        listed.add(1)
+        return name
+
+    now = spark.createDataFrame([("a", 1, "{}", None), ("b", 1, "[]", None)], schema)
+    replaced = now.where("source_file = 'a'").select(counted("source_file").alias("source_file"))
+    S.replace_files(spark, root, now, replaced, catalog, types).collect()
+    assert listed.value == 1
+    assert {(r.source_file, r.raw) for r in S.stored_quarantine(spark, root).collect()} == {("a", "{}"), ("b", "[]")}
+
+
 def flag(spark, folder, tmp_path):
     checked = check_lines(lines_of(spark, folder), tables.product_catalog(spark, folder),
                           tables.event_types(spark, folder))
