@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
-from itertools import repeat
+from itertools import accumulate, chain, count, repeat
 
 import numpy as np
 
@@ -38,15 +38,22 @@ class PieceTable:
         numbers = np.fromiter(map(self.number.get, pieces, repeat(-1)), np.int64, len(pieces))
         unseen = np.flatnonzero(numbers < 0)
         if len(unseen):
-            new = list(dict.fromkeys(pieces[i] for i in unseen.tolist()))
-            for piece, found in zip(new, self.encode_many(new), strict=True):
-                self.number[piece] = len(self.ends) - 1
-                self.flat.extend(found)
-                self.ends.append(len(self.flat))
-            numbers[unseen] = [self.number[pieces[i]] for i in unseen.tolist()]
-        ends = np.array(self.ends, np.int64)
-        first, count = ends[numbers], ends[numbers + 1] - ends[numbers]
-        return spread(np.array(self.flat, np.uint32), first, count), count
+            asked = [pieces[i] for i in unseen.tolist()]
+            new = list(dict.fromkeys(asked))
+            found = list(self.encode_many(new))
+            if len(found) != len(new):
+                raise ValueError(f"{len(found)} lists of ids for {len(new)} pieces")
+            self.number.update(zip(new, count(len(self.ends) - 1)))
+            self.flat.extend(chain.from_iterable(found))
+            self.ends.extend(accumulate(map(len, found), initial=self.ends.pop()))
+            numbers[unseen] = np.fromiter(map(self.number.get, asked), np.int64, len(asked))
+        # Views, not copies: the table is far larger than what one call looks up.
+        ends = np.frombuffer(self.ends, np.int64)
+        first = ends[numbers]
+        sizes = ends[numbers + 1] - first
+        if not sizes.any():
+            return np.zeros(0, np.uint32), sizes
+        return spread(np.frombuffer(self.flat, np.uint32), first, sizes), sizes
 
 
 def spread(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:

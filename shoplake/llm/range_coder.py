@@ -31,6 +31,11 @@ LONGEST_WAIT = 32
 #: Slots of the order-2 table, and standings from 0 to STANDINGS - 1.
 PAIR_SLOTS = 1 << 18
 STANDINGS = 8
+#: Change of a standing that is kept, by 2 * standing + whether the prediction came true.
+STEPS = np.array(
+    [(min(s + 1, STANDINGS - 1) if hit else s >> 1) - s for s in range(STANDINGS) for hit in (0, 1)],
+    np.int32,
+)
 
 _U = np.uint64
 _WORD, _TOP, _LOW_END = _U(16), _U(1 << 48), _U(1 << 32)
@@ -46,14 +51,14 @@ class _Follower:
     """Names the id that last followed a context, and how well that went."""
 
     def __init__(self, slots: int) -> None:
-        self.table = np.zeros(slots, np.int64)  # id * STANDINGS + standing
+        self.table = np.zeros(slots, np.int32)  # id * STANDINGS + standing
         # Predictions by standing: those that failed, those that came true.
         self.tally = np.tile(np.array([15, 1]), (STANDINGS, 1))
 
     def predict(self, context: np.ndarray) -> None:
         self.context = context
-        entry = self.table[context]
-        self.named, self.standing = entry >> 3, entry & 7
+        self.entry = self.table[context]
+        self.named, self.standing = self.entry >> 3, self.entry & 7
 
     def share(self) -> np.ndarray:
         """Chance of each prediction in parts of 2 ** 22."""
@@ -61,14 +66,11 @@ class _Follower:
         return ((right << 22) // (made + 1))[self.standing]
 
     def learn(self, ids: np.ndarray) -> None:
-        hit = self.named == ids
-        self.tally += np.bincount(2 * self.standing + hit, minlength=2 * STANDINGS).reshape(-1, 2)
-        up = np.minimum(self.standing + 1, STANDINGS - 1)
-        keep = hit | (self.standing > 1)
+        outcome = 2 * self.standing + (self.named == ids)
+        self.tally += np.bincount(outcome, minlength=2 * STANDINGS).reshape(-1, 2)
+        # A prediction that failed with a standing of 0 or 1 gives way to the new id.
         self.table[self.context] = np.where(
-            keep,
-            self.named * STANDINGS + np.where(hit, up, self.standing >> 1),
-            ids * STANDINGS + 1,
+            (outcome == 0) | (outcome == 2), ids * STANDINGS + 1, self.entry + STEPS[outcome]
         )
 
 
@@ -226,7 +228,7 @@ def decode_block(data: bytes, n: int, vocabulary: int) -> np.ndarray:
         by_two = target < model.two_end
         by_one = ~by_two & (target < model.one_end)
         plain = np.flatnonzero(~(by_two | by_one))
-        symbols = np.where(by_two, model.two.named, model.one.named)
+        symbols = np.where(by_two, model.two.named, model.one.named).astype(np.int64)
         start = np.where(by_two, _U(0), model.two_end)
         size = np.where(by_two, model.two_end, model.one_end - model.two_end)
         rest = model.rest[plain]

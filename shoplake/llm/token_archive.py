@@ -43,6 +43,11 @@ BLOCK_SCHEMA = (
 )
 
 
+#: Parts words that are tokenised together, and always has a token of its own.
+MARK = "~"
+#: Words tokenised as one text.
+JOINED_WORDS = 256
+
 #: A full stop or comma that ends a word after a letter.
 CLOSING_MARK = re.compile(r"[.,](?=[ \n]|$)(?<=[^\W\d_].)")
 
@@ -62,10 +67,26 @@ class WordTokenizer:
         self.library = Tokenizer.from_buffer(definition)
         self.library.encode_special_tokens = True
         self.vocabulary = self.library.get_vocab_size()
+        (self.mark,) = self.library.encode(MARK, add_special_tokens=False).ids
         self.words = PieceTable(self._encode_words)
 
+    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False))
+
     def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        return (e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False))
+        """Ids of each word. A call of the library costs more than most words do."""
+        alone = self._library_ids([w for w in words if MARK in w])
+        joined = self._encode_joined([w for w in words if MARK not in w])
+        return (next(alone if MARK in w else joined) for w in words)
+
+    def _encode_joined(self, words: list[str]) -> Iterator[list[int]]:
+        runs = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        for ids in self._library_ids([f" {MARK} ".join(run) + f" {MARK}" for run in runs]):
+            start = 0
+            while start < len(ids):
+                end = ids.index(self.mark, start)
+                yield ids[start:end]
+                start = end + 1
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and how many each text has."""

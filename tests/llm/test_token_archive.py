@@ -16,6 +16,7 @@ from shoplake.llm.range_coder import decode_block, encode_block
 from shoplake.llm.token_archive import (
     END_ID,
     TOKENIZER_FILE,
+    WordTokenizer,
     open_block,
     read_archive,
     read_checksums,
@@ -62,6 +63,28 @@ def test_archive_equals_library(spark, tmp_path):
         start += len(ids)
 
 
+def test_unseen_words_are_tokenised_together():
+    """Words are made up for the test; some hold the mark that parts them."""
+    rng = random.Random(5)
+    words = {"".join(rng.choice("abcdeé019'.!~") for _ in range(rng.randrange(1, 9))) for _ in range(3000)}
+    words = ["~", "~~", "a~", "~a", *sorted(words)]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), "rb") as file:
+        tokenizer = WordTokenizer(file.read())
+    library, texts = tokenizer.library, []
+
+    class Counted:
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    tokenizer.library = Counted()
+    ids, counts = tokenizer.encode(words)
+    want = [library.encode(w, add_special_tokens=False).ids for w in words]
+    assert ids.tolist() == [i for found in want for i in found]
+    assert counts.tolist() == [len(found) for found in want]
+    assert len(texts) < len([w for w in words if "~" in w]) + 100
+
+
 def test_empty_table(spark, tmp_path):
     path = str(tmp_path / "archive")
     write_archive(spark.createDataFrame([], "doc_id long, text string"), path)
